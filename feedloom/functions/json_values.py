@@ -88,6 +88,19 @@ def line_json_type(text: Column) -> Column:
     )
 
 
+def sql_string(text: str) -> str:
+    """A Spark SQL raw string literal holding ``text`` exactly."""
+    if "'" in text:
+        return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    return "r'" + text + "'"
+
+
+def member_sql(record: str, name: str) -> str:
+    """SQL of the top-level member ``name`` of the object variant ``record``."""
+    path = "$[" + "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" + "]"
+    return f"try_variant_get({record}, {sql_string(path)}, 'variant')"
+
+
 def member(record: Column, name: str) -> Column:
     """Top-level member ``name`` of an object variant (null when absent)."""
     escaped = name.replace("\\", "\\\\").replace("'", "\\'")
@@ -98,74 +111,96 @@ def is_object(v: Column) -> Column:
     return F.try_variant_get(v, "$", "struct<>").isNotNull()
 
 
+def ident(name: str) -> str:
+    return "`" + name.replace("`", "``") + "`"
+
+
 @dataclass(frozen=True)
 class Value:
-    """A JSON value with the two facets every converter reads.
+    """A JSON value as SQL text: the variant and the two facets converters read.
 
     ``v`` is the VARIANT (SQL null when absent), ``schema`` its
-    ``schema_of_variant`` and ``text`` its cast to string.  :func:`project`
-    computes the facets once per field in their own projection, so converters
-    reference plain columns instead of re-deriving them, which keeps the
-    generated code small.
+    ``schema_of_variant`` and ``text`` its cast to string.  Converters compose
+    SQL text and become one expression each, which keeps plan construction
+    cheap; :func:`~feedloom.operators.project.project` computes the facets
+    once per field in their own projection and passes their column names.
     """
 
-    v: Column
-    schema: Column
-    text: Column
+    v: str
+    schema: str
+    text: str
 
     @classmethod
-    def of(cls, v: Column) -> "Value":
-        return cls(v, F.schema_of_variant(v), F.try_variant_get(v, "$", "string"))
+    def of(cls, v_sql: str) -> "Value":
+        return cls(v_sql, f"schema_of_variant({v_sql})", f"try_variant_get({v_sql}, '$', 'string')")
 
+    @classmethod
+    def of_columns(cls, v: str, schema: str, text: str) -> "Value":
+        return cls(ident(v), ident(schema), ident(text))
 
-def as_value(x: "Column | Value") -> Value:
-    return x if isinstance(x, Value) else Value.of(x)
+    @classmethod
+    def member(cls, record: str, name: str) -> "Value":
+        return cls.of(member_sql(ident(record), name))
+
+    @property
+    def column(self) -> Column:
+        return F.expr(self.v)
+
+
+_BIG_INTEGER = r"^DECIMAL\((19|[2-9][0-9]),0\)$"
+
+
+def value_kind_sql(x: Value) -> str:
+    s = x.schema
+    return (
+        f"CASE WHEN {x.v} IS NULL THEN CAST(NULL AS STRING) WHEN {s} = 'VOID' THEN 'null' "
+        f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+        f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
+        f"WHEN {s} = 'BIGINT' OR {s} RLIKE {sql_string(_BIG_INTEGER)} THEN 'integer' ELSE 'float' END"
+    )
 
 
-def value_kind(x: "Column | Value") -> Column:
+def value_kind(x: Value) -> Column:
     """JSON kind: string, integer, float, boolean, null, array or object.
 
     Null for a SQL null (an absent member).  Integers are stored by Spark as
     BIGINT, or as a scale-0 DECIMAL beyond the BIGINT range; a scale-0 DECIMAL
     within that range can only come from a literal such as ``2.0``.
     """
-    x = as_value(x)
-    schema = x.schema
-    return (
-        F.when(x.v.isNull(), F.lit(None).cast("string"))
-        .when(schema == "VOID", F.lit("null"))
-        .when(schema.startswith("OBJECT"), F.lit("object"))
-        .when(schema.startswith("ARRAY"), F.lit("array"))
-        .when(schema == "STRING", F.lit("string"))
-        .when(schema == "BOOLEAN", F.lit("boolean"))
-        .when((schema == "BIGINT") | _big_integer(schema), F.lit("integer"))
-        .otherwise(F.lit("float"))
-    )
-
+    return F.expr(value_kind_sql(x))
 
-def _big_integer(schema: Column) -> Column:
-    # DECIMAL(p,0) with p > 18: an integer literal too long for BIGINT.
-    return schema.rlike(r"^DECIMAL\((19|[2-9][0-9]),0\)$")
 
-
-def python_float_text(d: Column) -> Column:
+def python_float_sql(d: str) -> str:
     """Shortest round-trip text of a double in Python's notation.
 
     Java prints doubles in scientific form outside [1e-3, 1e7); Python only
     outside [1e-4, 1e16).  In the two gaps the double goes through an exact
     decimal of its shortest digits, printed plainly with trailing zeros cut.
     """
-    a = F.abs(d)
-    big = (a >= 1e7) & (a < 1e16)
-    small = (a >= 1e-4) & (a < 1e-3)
-    plain = F.when(big, d.cast("decimal(38,20)").cast("string")) \
-        .when(small, d.cast("decimal(38,25)").cast("string"))
-    cut = F.regexp_replace(plain, "0+$", "")
-    return F.when(big | small, F.concat(cut, F.when(cut.endswith("."), F.lit("0")).otherwise(F.lit("")))) \
-        .otherwise(d.cast("string"))
+    big = f"(abs({d}) >= 1e7 AND abs({d}) < 1e16)"
+    small = f"(abs({d}) >= 1e-4 AND abs({d}) < 1e-3)"
+    plain = (f"CASE WHEN {big} THEN CAST(CAST({d} AS DECIMAL(38,20)) AS STRING) "
+             f"ELSE CAST(CAST({d} AS DECIMAL(38,25)) AS STRING) END")
+    cut = f"regexp_replace({plain}, '0+$', '')"
+    return (f"CASE WHEN {big} OR {small} THEN concat({cut}, CASE WHEN endswith({cut}, '.') THEN '0' ELSE '' END) "
+            f"ELSE CAST({d} AS STRING) END")
+
+
+def to_text_sql(x: Value) -> str:
+    s, t = x.schema, x.text
+    dbl = python_float_sql(f"try_variant_get({x.v}, '$', 'double')")
+    # Decimals of up to 15 significant digits print exactly as Python would.
+    short = f"length(regexp_replace({t}, {sql_string(r'^-?0*|[.]')}, '')) <= 15"
+    dec = f"CASE WHEN contains({t}, '.') THEN {t} ELSE concat({t}, '.0') END"
+    return (
+        f"coalesce(CASE WHEN {s} = 'BOOLEAN' THEN CASE WHEN {t} = 'true' THEN 'True' ELSE 'False' END "
+        f"WHEN startswith({s}, 'DECIMAL') AND NOT ({s} RLIKE {sql_string(_BIG_INTEGER)}) "
+        f"THEN CASE WHEN {short} THEN {dec} ELSE {dbl} END "
+        f"WHEN {s} = 'DOUBLE' THEN {dbl} ELSE {t} END, '')"
+    )
 
 
-def to_text(x: "Column | Value") -> Column:
+def to_text(x: Value) -> Column:
     """Render a JSON value as text the way Python's ``str()`` shows it.
 
     Strings as they are, integers as digits, floats as the shortest round-trip
@@ -173,27 +208,19 @@ def to_text(x: "Column | Value") -> Column:
     and absent as the empty string, arrays and objects as compact JSON with
     keys sorted by code point.  Never returns null.
     """
-    x = as_value(x)
-    schema, text = x.schema, x.text
-    # Decimals of up to 15 significant digits print exactly as Python would.
-    short = F.length(F.regexp_replace(text, "^-?0*|\\.", "")) <= 15
-    float_text = F.when(
-        short, F.when(text.contains("."), text).otherwise(F.concat(text, F.lit(".0")))
-    ).otherwise(python_float_text(F.try_variant_get(x.v, "$", "double")))
-    rendered = (
-        F.when(schema == "BOOLEAN", F.when(text == "true", F.lit("True")).otherwise(F.lit("False")))
-        .when(schema.startswith("DECIMAL") & ~_big_integer(schema), float_text)
-        .when(schema == "DOUBLE", python_float_text(F.try_variant_get(x.v, "$", "double")))
-        .otherwise(text)
-    )
-    return F.coalesce(rendered, F.lit(""))
+    return F.expr(to_text_sql(x))
 
 
-def facets(v: Column) -> Column:
+def facets_sql(v: str) -> str:
     """Struct (v, schema, text) of a variant, for binding once inside lambdas."""
+    return (f"named_struct('v', {v}, 'schema', schema_of_variant({v}), "
+            f"'text', try_variant_get({v}, '$', 'string'))")
+
+
+def facets(v: Column) -> Column:
     return F.struct(v.alias("v"), F.schema_of_variant(v).alias("schema"),
                     F.try_variant_get(v, "$", "string").alias("text"))
 
 
-def from_facets(st: Column) -> Value:
-    return Value(st["v"], st["schema"], st["text"])
+def from_facets(struct_sql: str) -> Value:
+    return Value(f"{struct_sql}.v", f"{struct_sql}.schema", f"{struct_sql}.text")

@@ -9,8 +9,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, as_value, facets, from_facets, to_text, value_kind
-from feedloom.functions.text import strip_ws
+from feedloom.functions.json_values import Value, sql_string, facets_sql, from_facets, to_text_sql, value_kind_sql
+from feedloom.functions.text import WHITESPACE, strip_ws
 
 # Accepted input date layouts, tried in this order: Y-M-D, D/M/Y, Y/M/D, with a
 # four-digit year and one- or two-digit month and day (ASCII digits only).
@@ -19,23 +19,34 @@ _DMY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
 _YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
 
 
-def normalize_date_text(s: Column) -> Column:
-    """ISO ``yyyy-MM-dd`` for a date string in one of the accepted layouts, else ''.
+def _ws_sql() -> str:
+    return "'" + "".join(f"\\u{ord(c):04x}" for c in WHITESPACE) + "'"
+
+
+def strip_sql(t: str) -> str:
+    return f"btrim({t}, {_ws_sql()})"
+
+
+def normalize_date_sql(t: str) -> str:
+    """ISO ``yyyy-MM-dd`` for date text in one of the accepted layouts, else ''.
 
     The three layouts cannot match the same text, so at most one applies.  The
     slash layouts are rewritten to Y-M-D, and the result must then be a real
     calendar date from year 1.
     """
-    t = strip_ws(s)
-    ymd = F.regexp_replace(F.regexp_replace(t, _DMY_SLASH, "$3-$2-$1"), _YMD_SLASH, "$1-$2-$3")
-    ok = ymd.rlike(_YMD_DASH) & ~ymd.startswith("0000")
-    return F.coalesce(F.when(ok, F.try_to_date(ymd, "yyyy-M-d").cast("string")), F.lit(""))
+    ymd = (f"regexp_replace(regexp_replace({strip_sql(t)}, {sql_string(_DMY_SLASH)}, '$3-$2-$1'), "
+           f"{sql_string(_YMD_SLASH)}, '$1-$2-$3')")
+    ok = f"({ymd} RLIKE {sql_string(_YMD_DASH)} AND NOT startswith({ymd}, '0000'))"
+    return f"coalesce(CASE WHEN {ok} THEN CAST(try_to_date({ymd}, 'yyyy-M-d') AS STRING) END, '')"
 
 
-def normalize_date(x: "Column | Value") -> Column:
+def normalize_date(x: Value) -> Column:
     """Date converter: a JSON string in an accepted layout becomes ISO; anything else ''."""
-    x = as_value(x)
-    return F.when(x.schema == "STRING", normalize_date_text(x.text)).otherwise(F.lit(""))
+    return F.expr(normalize_date_value_sql(x))
+
+
+def normalize_date_value_sql(x: Value) -> str:
+    return f"CASE WHEN {x.schema} = 'STRING' THEN {normalize_date_sql(x.text)} ELSE '' END"
 
 
 def list_elements(v: Column) -> Column:
@@ -43,48 +54,47 @@ def list_elements(v: Column) -> Column:
     return F.try_variant_get(v, "$", "array<variant>")
 
 
-def _element_facets(v: Column) -> Column:
-    return F.transform(list_elements(v), facets)
+def _elements_sql(v: str) -> str:
+    return f"transform(try_variant_get({v}, '$', 'array<variant>'), e -> {facets_sql('e')})"
+
+
+def join_list_sql(x: Value, sep: str = "|") -> str:
+    elems = f"filter({_elements_sql(x.v)}, st -> st.schema != 'VOID')"
+    texts = f"transform({elems}, st -> {to_text_sql(from_facets('st'))})"
+    return f"coalesce(array_join({texts}, {sql_string(sep)}), '')"
 
 
-def join_list(x: "Column | Value", sep: str = "|") -> Column:
+def join_list(x: Value, sep: str = "|") -> Column:
     """List converter: non-null elements rendered as text and joined; '' for non-arrays."""
-    x = as_value(x)
-    elems = F.filter(_element_facets(x.v), lambda st: st["schema"] != "VOID")
-    texts = F.transform(elems, lambda st: to_text(from_facets(st)))
-    return F.coalesce(F.array_join(texts, sep), F.lit(""))
+    return F.expr(join_list_sql(x, sep))
 
 
-def element_count(x: "Column | Value") -> Column:
+def element_count(x: Value) -> Column:
     """Length of a JSON array, null for any other value."""
-    x = as_value(x)
-    return F.when(x.schema.startswith("ARRAY"), F.size(list_elements(x.v)).cast("int"))
+    return F.expr(f"CASE WHEN startswith({x.schema}, 'ARRAY') "
+                  f"THEN CAST(size(try_variant_get({x.v}, '$', 'array<variant>')) AS INT) END")
 
 
-def _truthy(st: Column) -> Column:
+def _truthy_sql(st: str) -> str:
     x = from_facets(st)
-    kind = value_kind(x)
+    kind = value_kind_sql(x)
     return (
-        F.when(kind == "null", F.lit(False))
-        .when(kind == "boolean", x.text == "true")
-        .when(kind.isin("integer", "float"), F.try_variant_get(x.v, "$", "double") != 0)
-        .when(kind == "string", x.text != "")
-        .when(kind == "array", x.schema != "ARRAY<VOID>")
-        .when(kind == "object", x.schema != "OBJECT<>")
-        .otherwise(F.lit(False))
+        f"CASE WHEN {kind} = 'null' THEN false WHEN {kind} = 'boolean' THEN {x.text} = 'true' "
+        f"WHEN {kind} IN ('integer', 'float') THEN try_variant_get({x.v}, '$', 'double') != 0 "
+        f"WHEN {kind} = 'string' THEN {x.text} != '' WHEN {kind} = 'array' THEN {x.schema} != 'ARRAY<VOID>' "
+        f"WHEN {kind} = 'object' THEN {x.schema} != 'OBJECT<>' ELSE false END"
     )
 
 
-def display_list(x: "Column | Value") -> Column:
+def display_list(x: Value) -> Column:
     """Display text of a list: truthy elements, each stripped, joined by ', '.
 
     A bare string is stripped; any other value gives ''.
     """
-    x = as_value(x)
-    kept = F.transform(F.filter(_element_facets(x.v), _truthy),
-                       lambda st: strip_ws(to_text(from_facets(st))))
-    bare = F.when(x.schema == "STRING", strip_ws(x.text))
-    return F.coalesce(F.array_join(kept, ", "), bare, F.lit(""))
+    kept = f"filter({_elements_sql(x.v)}, st -> {_truthy_sql('st')})"
+    texts = f"transform({kept}, st -> {strip_sql(to_text_sql(from_facets('st')))})"
+    bare = f"CASE WHEN {x.schema} = 'STRING' THEN {strip_sql(x.text)} END"
+    return F.expr(f"coalesce(array_join({texts}, ', '), {bare}, '')")
 
 
 def display_date(s: Column) -> Column:

@@ -117,7 +117,7 @@ def classify(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
     enable_duplicate_keys(lines.sparkSession)
     parsed = parse(scan(lines, max_bytes), max_bytes)
     is_obj = F.col("_shape") == "object"
-    df = _bind(parsed, "_r", F.when(is_obj, first_failure(F.col("record"), rules)))
+    df = _bind(parsed, "_r", F.when(is_obj, first_failure("record", rules)))
     status = F.when(is_obj, F.when(F.col("_r") == "", F.lit(KEPT)).otherwise(F.lit(FILTERED))) \
         .otherwise(F.col("_shape"))
     return df.select(

@@ -8,10 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, is_object, member, to_text
+from feedloom.functions.json_values import Value, ident, is_object, member, member_sql, to_text
 from feedloom.functions.values import list_elements
 
-Converter = Callable[[Column], Column]
+Converter = Callable[[Value], Column]
 
 
 @dataclass(frozen=True)
@@ -19,18 +19,20 @@ class Field:
     """Output column ``name`` = ``convert(value of member key)``.
 
     ``convert`` receives a :class:`~feedloom.functions.json_values.Value`
-    (the variant plus its schema and text facets); ``Column``-only functions
-    can use ``value.v``.  ``source`` overrides the member lookup: it receives
-    the record and returns the VARIANT to convert (for fallbacks across keys).
+    (SQL text of the variant and its schema and text facets) and returns a
+    Column; ``value.column`` gives the variant itself as a Column.
+    ``source`` overrides the member lookup: given the record column's SQL
+    name it returns the SQL of the VARIANT to convert (for fallbacks).
     """
 
     name: str
     key: str | None = None
     convert: Converter = to_text
-    source: Callable[[Column], Column] | None = None
+    source: Callable[[str], str] | None = None
 
-    def value(self, record: Column) -> Column:
-        return self.source(record) if self.source is not None else member(record, self.key or self.name)
+    def value_sql(self, record: str) -> str:
+        rec = ident(record)
+        return self.source(rec) if self.source is not None else member_sql(rec, self.key or self.name)
 
 
 def project(df: DataFrame, spec: Sequence[Field], record: str = "record",
@@ -41,9 +43,8 @@ def project(df: DataFrame, spec: Sequence[Field], record: str = "record",
     facet is computed once and referenced by name, so the generated code stays
     linear in the number of fields.
     """
-    rec = F.col(record)
     names = [f"_f{i}" for i in range(len(spec))]
-    members = df.select(*keep, *[f.value(rec).alias(n) for f, n in zip(spec, names)])
+    members = df.select(*keep, *[F.expr(f.value_sql(record)).alias(n) for f, n in zip(spec, names)])
     with_facets = members.select(
         *keep,
         *[c for n in names for c in (
@@ -54,8 +55,7 @@ def project(df: DataFrame, spec: Sequence[Field], record: str = "record",
     )
     return with_facets.select(
         *keep,
-        *[f.convert(Value(F.col(n), F.col(n + "_s"), F.col(n + "_t"))).alias(f.name)
-          for f, n in zip(spec, names)],
+        *[f.convert(Value.of_columns(n, n + "_s", n + "_t")).alias(f.name) for f, n in zip(spec, names)],
     )
 
 
@@ -85,14 +85,15 @@ def present(v: Column) -> Column:
     return v.isNotNull() & ~F.is_variant_null(v)
 
 
-def first_present(*keys: str) -> Callable[[Column], Column]:
-    """Source choosing the first of ``keys`` that is present and not null."""
+def first_present(*keys: str) -> Callable[[str], str]:
+    """Source choosing the first of ``keys`` that is present and not JSON null."""
 
-    def pick(record: Column) -> Column:
-        expr = member(record, keys[-1])
-        for k in reversed(keys[:-1]):
-            m = member(record, k)
-            expr = F.when(present(m), m).otherwise(expr)
-        return expr
+    def pick(record: str) -> str:
+        branches = []
+        for k in keys[:-1]:
+            m = member_sql(record, k)
+            branches.append(f"WHEN {m} IS NOT NULL AND NOT is_variant_null({m}) THEN {m}")
+        return f"CASE {' '.join(branches)} ELSE {member_sql(record, keys[-1])} END" if branches \
+            else member_sql(record, keys[-1])
 
     return pick

@@ -15,8 +15,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import member, value_kind
-from feedloom.functions.text import strip_ws
+from feedloom.functions.json_values import Value, sql_string, to_text_sql
+from feedloom.functions.values import strip_sql
 
 INVALID = "CHAMPIONSHIP_INVALID"
 OUT_OF_SCOPE = "CHAMPIONSHIP_OUT_OF_SCOPE"
@@ -25,25 +25,31 @@ TOP_TIERS = ("SERIE A", "SERIE B")
 
 @dataclass(frozen=True)
 class Rule:
-    """A named check: ``check(record)`` gives the failure reason or null."""
+    """A named check: ``check(record)`` gives the failure reason or null.
+
+    ``record`` is the name of the column holding the parsed object.
+    """
 
     name: str
-    check: Callable[[Column], Column]
+    check: Callable[[str], Column]
 
 
-def first_failure(record: Column, rules: Sequence[Rule]) -> Column:
+def first_failure(record: str, rules: Sequence[Rule]) -> Column:
     """Reason of the first failing rule, or '' when all pass."""
     return F.coalesce(*[r.check(record) for r in rules], F.lit(""))
 
 
-def normalized_text(v: Column) -> Column:
+def normalized_text_sql(x: Value) -> str:
+    return (f"CASE WHEN {x.schema} = 'STRING' AND {x.text} != '' "
+            f"THEN replace(upper({strip_sql(x.text)}), 'É', 'E') END")
+
+
+def normalized_text(x: Value) -> Column:
     """Membership key of a string value: stripped, full Unicode upper case, É as E.
 
-    Null unless ``v`` is a non-empty JSON string.
+    Null unless the value is a non-empty JSON string.
     """
-    s = F.try_variant_get(v, "$", "string")
-    usable = (value_kind(v) == "string") & (s != "")
-    return F.when(usable, F.replace(F.upper(strip_ws(s)), F.lit("É"), F.lit("E")))
+    return F.expr(normalized_text_sql(x))
 
 
 def membership_rule(
@@ -53,23 +59,22 @@ def membership_rule(
     out_of_scope_reason: str = OUT_OF_SCOPE,
 ) -> Rule:
     """The record's ``key`` must be a non-empty string whose normalised form is allowed."""
+    allowed_sql = ", ".join(sql_string(a) for a in allowed)
 
-    def check(record: Column) -> Column:
-        norm = normalized_text(member(record, key))
-        return (
-            F.when(norm.isNull(), F.lit(invalid_reason))
-            .when(~norm.isin(*allowed), F.lit(out_of_scope_reason))
-        )
+    def check(record: str) -> Column:
+        norm = normalized_text_sql(Value.member(record, key))
+        return F.expr(f"CASE WHEN {norm} IS NULL THEN {sql_string(invalid_reason)} "
+                      f"WHEN {norm} NOT IN ({allowed_sql}) THEN {sql_string(out_of_scope_reason)} END")
 
     return Rule(f"{key}_membership", check)
 
 
 def non_blank_rule(key: str, reason: str) -> Rule:
     """The text of ``key`` must not be empty once whitespace is stripped."""
-    from feedloom.functions.json_values import to_text
 
-    def check(record: Column) -> Column:
-        return F.when(strip_ws(to_text(member(record, key))) == "", F.lit(reason))
+    def check(record: str) -> Column:
+        text = strip_sql(to_text_sql(Value.member(record, key)))
+        return F.expr(f"CASE WHEN {text} = '' THEN {sql_string(reason)} END")
 
     return Rule(f"{key}_present", check)
 

@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import member, to_text
+from feedloom.functions.json_values import Value, to_text
 from feedloom.functions.masking import mask_pii
 from feedloom.functions.values import join_list, normalize_date
 from feedloom.operators import classify as C
@@ -69,7 +69,7 @@ PLAYER_SPEC: tuple[Field, ...] = (
 
 
 def championship_norm():
-    return normalized_text(member(F.col("record"), "championship"))
+    return normalized_text(Value.member("record", "championship"))
 
 
 class Feed:
@@ -131,7 +131,7 @@ class Feed:
         """Object elements of each kept club's players array, with the parent's club_id."""
         parent = self.kept.select(
             "line_id", "file_id", "byte_offset", "record",
-            to_text(member(F.col("record"), "club_id")).alias("club_id"),
+            to_text(Value.member("record", "club_id")).alias("club_id"),
         )
         return explode_children(parent, "players", keep=("line_id", "file_id", "byte_offset", "club_id"))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import facets, from_facets, member, to_text, value_kind
+from feedloom.functions.json_values import Value, facets, from_facets, member, to_text, value_kind
 from feedloom.functions.values import (
     display_list as display_list_col,
     display_date as display_date_col,
@@ -27,7 +27,7 @@ def validate_records(spark: SparkSession, tables_dir: str) -> DataFrame:
         "line_id",
         (F.col("reason") == "").alias("is_valid"),
         "reason",
-        normalized_text(member(F.col("record"), "championship")).alias("championship_norm"),
+        normalized_text(Value.member("record", "championship")).alias("championship_norm"),
     )
 
 
@@ -35,7 +35,7 @@ def membership_filter(spark: SparkSession, tables_dir: str, key: str = "champion
                       allowed: tuple[str, ...] = ("SERIE C", "SERIE D")) -> DataFrame:
     """Object lines whose normalised ``key`` lies in ``allowed`` (here the lower tiers)."""
     feed = Feed.from_tables(spark, tables_dir)
-    v = member(F.col("record"), key)
+    v = Value.member("record", key)
     df = feed.objects.select("line_id", to_text(v).alias(key), normalized_text(v).alias(f"{key}_norm"))
     return df.filter(F.col(f"{key}_norm").isin(*allowed))
 
@@ -43,7 +43,7 @@ def membership_filter(spark: SparkSession, tables_dir: str, key: str = "champion
 def championship_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every championship spelling seen, with its normalised form, verdict and line count."""
     feed = Feed.from_tables(spark, tables_dir)
-    v = member(F.col("record"), "championship")
+    v = Value.member("record", "championship")
     df = feed.objects.select(
         F.coalesce(value_kind(v), F.lit("missing")).alias("raw_type"),
         to_text(v).alias("raw_text"),
@@ -70,7 +70,7 @@ def to_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Text rendering of every top-level member of every object line."""
     feed = Feed.from_tables(spark, tables_dir)
     m = _members(feed.objects.select("line_id", "file_id", "marker", "record"))
-    x = from_facets(F.col("_f"))
+    x = from_facets("_f")
     return m.select("line_id", "member", value_kind(x).alias("json_type"), to_text(x).alias("text"))
 
 
@@ -79,7 +79,7 @@ def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = Feed.from_tables(spark, tables_dir)
     objects = feed.objects.select("line_id", "file_id", "marker", "record")
     files = feed.files.select("file_id", "partner")
-    m = _members(objects).select("file_id", "member", value_kind(from_facets(F.col("_f"))).alias("json_type"))
+    m = _members(objects).select("file_id", "member", value_kind(from_facets("_f")).alias("json_type"))
     counts = m.groupBy("file_id", "member", "json_type").agg(F.count(F.lit(1)).alias("n"))
     per_partner = counts.join(files, "file_id", "left").groupBy("partner", "member", "json_type") \
         .agg(F.sum("n").alias("records"))
@@ -120,9 +120,9 @@ def players_in_scope(spark: SparkSession, tables_dir: str) -> DataFrame:
     feed = Feed.from_tables(spark, tables_dir)
     parent = feed.kept.select(
         "line_id", "file_id", "byte_offset", "record",
-        to_text(member(F.col("record"), "club_id")).alias("club_id"),
-        to_text(member(F.col("record"), "name")).alias("club_name"),
-        normalized_text(member(F.col("record"), "championship")).alias("championship_norm"),
+        to_text(Value.member("record", "club_id")).alias("club_id"),
+        to_text(Value.member("record", "name")).alias("club_name"),
+        normalized_text(Value.member("record", "championship")).alias("championship_norm"),
     )
     children = explode(parent, "players",
                        keep=("line_id", "club_id", "club_name", "championship_norm"))
@@ -179,7 +179,7 @@ def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def dated(df: DataFrame, record: str, key: str, pos) -> DataFrame:
         staged = df.select("line_id", pos.alias("child_position"), facets(member(F.col(record), key)).alias("_f"))
-        x = from_facets(F.col("_f"))
+        x = from_facets("_f")
         return staged.select(
             "line_id", "child_position", F.lit(key).alias("field"),
             F.coalesce(value_kind(x), F.lit("missing")).alias("raw_type"), normalize_date(x).alias("iso"),
@@ -196,7 +196,7 @@ def date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     def quality(df: DataFrame, record: str, key: str, used: bool) -> DataFrame:
         staged = df.select(facets(member(F.col(record), key)).alias("_f"))
-        x = from_facets(F.col("_f"))
+        x = from_facets("_f")
         kind = value_kind(x)
         return staged.agg(
             F.count_if(kind.isNotNull() & (kind != "null")).alias("present"),
@@ -220,7 +220,7 @@ def join_colors(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pipe-joined text of the colours list of every kept club line."""
     feed = Feed.from_tables(spark, tables_dir)
     staged = feed.kept.select("line_id", facets(member(F.col("record"), "colors")).alias("_f"))
-    x = from_facets(F.col("_f"))
+    x = from_facets("_f")
     return staged.select("line_id", join_list(x).alias("colors_text"), element_count(x).alias("element_count"))
 
 
@@ -228,7 +228,7 @@ def display_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Comma-separated display text of the colours of every kept club line."""
     feed = Feed.from_tables(spark, tables_dir)
     staged = feed.kept.select("line_id", facets(member(F.col("record"), "colors")).alias("_f"))
-    return staged.select("line_id", display_list_col(from_facets(F.col("_f"))).alias("display"))
+    return staged.select("line_id", display_list_col(from_facets("_f")).alias("display"))
 
 
 def display_date(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -258,9 +258,9 @@ def custom_spec_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         Field("club_id"),
         Field("founded", convert=normalize_date, source=first_present("founding_date", "fundacao")),
         Field("colors", convert=join_list),
-        Field("league", key="championship", convert=lambda x: F.coalesce(normalized_text(x.v), F.lit(""))),
+        Field("league", key="championship", convert=lambda x: F.coalesce(normalized_text(x), F.lit(""))),
     )
-    objects = feed.objects.withColumn("_reason", first_failure(F.col("record"), rules))
+    objects = feed.objects.withColumn("_reason", first_failure("record", rules))
     mapped = project(objects, spec, keep=("line_id", "_reason"))
     ok = F.col("_reason") == ""
     return mapped.select(

@@ -3,7 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, member, to_text, value_kind
+from feedloom.functions.json_values import Value, to_text, value_kind
 from feedloom.functions.masking import count_cpfs, count_emails, mask_cpf, mask_email
 from feedloom.functions.text import WHITESPACE, strip_ws
 from feedloom.functions.values import display_date, display_list, join_list, normalize_date
@@ -18,7 +18,7 @@ def _json_values(spark, texts):
 
 
 def _eval(spark, texts, fn):
-    df = _json_values(spark, texts).select("i", fn(Value.of(F.col("v"))).alias("out"))
+    df = _json_values(spark, texts).select("i", fn(Value.of("v")).alias("out"))
     got = {r.i: r.out for r in df.collect()}
     return [got[i] for i in range(len(texts))]
 
@@ -28,7 +28,7 @@ def test_to_text(spark):
              '12345678.5', '[1,"a",{"b":null}]', '{"b":1,"a":"x"}', '"é😀"', '0.0001234']
     expected = [model.to_text(__import__("json").loads(c)) for c in cases]
     assert _eval(spark, cases, to_text) == expected
-    df = spark.range(1).select(to_text(Value.of(F.lit(None).cast("variant"))).alias("o"))
+    df = spark.range(1).select(to_text(Value.of("CAST(NULL AS VARIANT)")).alias("o"))
     assert df.first().o == ""
 
 
@@ -69,8 +69,8 @@ def test_championship_rule(spark):
            '{"championship":"123"}', '{"championship":"Se\\u0301rie A"}', '{"championship":"Série  A"}']
     invalid = ['{"championship":""}', '{"championship":null}', '{}', '{"championship":123}']
     texts = ok + out + invalid
-    df = _json_values(spark, texts).select("i", first_failure(F.col("v"), DEFAULT_RULES).alias("r"),
-                                           normalized_text(member(F.col("v"), "championship")).alias("n"))
+    df = _json_values(spark, texts).select("i", first_failure("v", DEFAULT_RULES).alias("r"),
+                                           normalized_text(Value.member("v", "championship")).alias("n"))
     got = {r.i: r.r for r in df.collect()}
     expected = [""] * len(ok) + ["CHAMPIONSHIP_OUT_OF_SCOPE"] * len(out) + ["CHAMPIONSHIP_INVALID"] * len(invalid)
     assert [got[i] for i in range(len(texts))] == expected
