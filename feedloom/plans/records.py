@@ -269,3 +269,23 @@ def custom_spec_ingest(spark: SparkSession, tables_dir: str) -> DataFrame:
         *[F.when(ok, F.col(f.name)).otherwise(F.lit("")).alias(f.name) for f in spec],
     )
 
+
+
+# Reference SQL (DuckDB dialect) for the display of published dates: the
+# whitespace set is Python's str.strip() set, written as code points.
+_WS_CODES = (9, 10, 11, 12, 13, 28, 29, 30, 31, 32, 133, 160, 5760, 8192, 8193, 8194, 8195, 8196,
+             8197, 8198, 8199, 8200, 8201, 8202, 8232, 8233, 8239, 8287, 12288)
+_WS_DUCKDB = " || ".join(f"chr({c})" for c in _WS_CODES)
+
+DISPLAY_DATE_SQL = f"""
+WITH dates AS (
+  SELECT 'club' AS source, club_id, CAST(NULL AS VARCHAR) AS player_id, trim(foundation_date, {_WS_DUCKDB}) AS t
+  FROM club_current
+  UNION ALL
+  SELECT 'player', club_id, player_id, trim(debut_date, {_WS_DUCKDB}) FROM player_current)
+SELECT source, club_id, player_id,
+       CASE WHEN len(string_split(t, '-')) = 3
+            THEN string_split(t, '-')[3] || '/' || string_split(t, '-')[2] || '/' || string_split(t, '-')[1]
+            ELSE t END AS display
+FROM dates
+"""
