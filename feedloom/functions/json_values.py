@@ -188,7 +188,7 @@ def python_float_sql(d: str) -> str:
 
 def to_text_sql(x: Value) -> str:
     s, t = x.schema, x.text
-    dbl = python_float_sql(f"try_variant_get({x.v}, '$', 'double')")
+    dbl = f"element_at(transform(array(try_variant_get({x.v}, '$', 'double')), d -> {python_float_sql('d')}), 1)"
     # Decimals of up to 15 significant digits print exactly as Python would.
     short = f"length(regexp_replace({t}, {sql_string(r'^-?0*|[.]')}, '')) <= 15"
     dec = f"CASE WHEN contains({t}, '.') THEN {t} ELSE concat({t}, '.0') END"

@@ -12,11 +12,6 @@ from pyspark.sql import functions as F
 from feedloom.functions.json_values import Value, sql_string, facets_sql, from_facets, to_text_sql, value_kind_sql
 from feedloom.functions.text import WHITESPACE, strip_ws
 
-# Accepted input date layouts, tried in this order: Y-M-D, D/M/Y, Y/M/D, with a
-# four-digit year and one- or two-digit month and day (ASCII digits only).
-_YMD_DASH = r"^[0-9]{4}-[0-9]{1,2}-[0-9]{1,2}$"
-_DMY_SLASH = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{4})$"
-_YMD_SLASH = r"^([0-9]{4})/([0-9]{1,2})/([0-9]{1,2})$"
 
 
 def _ws_sql() -> str:
@@ -27,17 +22,43 @@ def strip_sql(t: str) -> str:
     return f"btrim({t}, {_ws_sql()})"
 
 
+def _shapes(*layouts: str) -> str:
+    # Every digit-count variant of a layout, digits written as 9 (Y=4, M and D=1 or 2).
+    out = []
+    for layout in layouts:
+        for m in ("9", "99"):
+            for d in ("9", "99"):
+                out.append(layout.replace("Y", "9999").replace("M", m).replace("D", d))
+    return ", ".join(sql_string(x) for x in out)
+
+
+def _let(value: str, var: str, body: str) -> str:
+    """Bind ``value`` once as lambda variable ``var`` inside ``body``."""
+    return f"element_at(transform(array({value}), {var} -> {body}), 1)"
+
+
 def normalize_date_sql(t: str) -> str:
     """ISO ``yyyy-MM-dd`` for date text in one of the accepted layouts, else ''.
 
-    The three layouts cannot match the same text, so at most one applies.  The
-    slash layouts are rewritten to Y-M-D, and the result must then be a real
-    calendar date from year 1.
+    The text's shape (digits mapped to 9) must be one of Y-M-D, D/M/Y or Y/M/D
+    with a four-digit year and one- or two-digit month and day; the layouts
+    cannot match the same text.  The parts must form a real calendar date
+    from year 1.  Only string functions and integer arithmetic run per row,
+    and each intermediate is bound once.
     """
-    ymd = (f"regexp_replace(regexp_replace({strip_sql(t)}, {sql_string(_DMY_SLASH)}, '$3-$2-$1'), "
-           f"{sql_string(_YMD_SLASH)}, '$1-$2-$3')")
-    ok = f"({ymd} RLIKE {sql_string(_YMD_DASH)} AND NOT startswith({ymd}, '0000'))"
-    return f"coalesce(CASE WHEN {ok} THEN CAST(try_to_date({ymd}, 'yyyy-M-d') AS STRING) END, '')"
+    valid = ("CASE WHEN p.y IS NULL OR p.y < 1 OR p.m NOT BETWEEN 1 AND 12 OR p.d < 1 THEN '' "
+             "WHEN p.d <= day(last_day(make_date(p.y, p.m, 1))) THEN concat(lpad(CAST(p.y AS STRING), 4, '0'), "
+             "'-', lpad(CAST(p.m AS STRING), 2, '0'), '-', lpad(CAST(p.d AS STRING), 2, '0')) ELSE '' END")
+    parts = ("named_struct("
+             "'y', TRY_CAST(CASE WHEN k = 'dmy' THEN substring_index(s, '/', -1) ELSE substring_index(s, sep, 1) END AS INT), "
+             "'m', TRY_CAST(substring_index(substring_index(s, sep, 2), sep, -1) AS INT), "
+             "'d', TRY_CAST(CASE WHEN k = 'dmy' THEN substring_index(s, '/', 1) ELSE substring_index(s, sep, -1) END AS INT))")
+    kind = (f"CASE WHEN shape IN ({_shapes('Y-M-D')}) THEN 'ymd-' WHEN shape IN ({_shapes('Y/M/D')}) THEN 'ymd/' "
+            f"WHEN shape IN ({_shapes('D/M/Y')}) THEN 'dmy' END")
+    by_kind = ("CASE WHEN k IS NULL THEN '' ELSE "
+               + _let("CASE WHEN k = 'ymd-' THEN '-' ELSE '/' END", "sep", _let(parts, "p", valid)) + " END")
+    body = _let("translate(s, '0123456789', '9999999999')", "shape", _let(kind, "k", by_kind))
+    return f"coalesce({_let(strip_sql(t), 's', body)}, '')"
 
 
 def normalize_date(x: Value) -> Column:
