@@ -44,7 +44,19 @@ def project(df: DataFrame, spec: Sequence[Field], record: str = "record",
     linear in the number of fields.
     """
     names = [f"_f{i}" for i in range(len(spec))]
-    members = df.select(*keep, *[F.expr(f.value_sql(record)).alias(n) for f, n in zip(spec, names)])
+    plain = sorted({f.key or f.name for f in spec if f.source is None})
+    if plain:
+        # One cast of the object to a struct of its wanted members replaces a
+        # lookup per member.
+        fields = ", ".join(f"{ident(k)}: variant" for k in plain)
+        df = df.withColumn("_members", F.expr(f"try_variant_get({ident(record)}, '$', 'struct<{fields}>')"))
+
+    def lookup(f: Field) -> Column:
+        if f.source is None:
+            return F.col("_members")[f.key or f.name]
+        return F.expr(f.value_sql(record))
+
+    members = df.select(*keep, *[lookup(f).alias(n) for f, n in zip(spec, names)])
     with_facets = members.select(
         *keep,
         *[c for n in names for c in (
