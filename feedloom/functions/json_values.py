@@ -1,7 +1,7 @@
 """Strict JSON parsing of text lines and rendering of parsed (VARIANT) values.
 
 Spark's ``try_parse_json`` reads one JSON value and ignores whatever follows it,
-so ``{"a":1} x`` would pass.  :func:`parse_strict` closes that gap without a
+so ``{"a":1} x`` would pass.  :func:`parse_strict_sql` closes that gap without a
 second parse: it splices a random marker *inside* the value's own closing
 bracket (or, for scalars, into a two-element array).  Only a line whose value
 ends exactly at its last character can carry the marker to the end, so the
@@ -24,68 +24,54 @@ def new_marker() -> str:
     return "m" + secrets.token_hex(16)
 
 
-def parse_strict(text: Column, marker: str) -> Column:
-    """Parse ``text`` as exactly one JSON value, with a single parse.
+def parse_strict_sql(text: str, marker: str) -> str:
+    """SQL parsing ``text`` as exactly one JSON value, with a single parse.
 
-    Returns a struct ``(ok BOOLEAN, value VARIANT)``.  ``ok`` is false for
-    anything that is not one complete RFC 8259 value (NaN, comments, single
-    quotes, leading zeros, trailing commas, trailing text, a leading BOM).
-    For objects the returned value carries one extra member named ``marker``,
-    for arrays one extra last element; callers drop it when they enumerate.
-    ``value`` is null unless ok.
+    Gives a struct ``(w VARIANT, is_obj BOOLEAN, is_arr BOOLEAN)``: the parse
+    of the text with the marker spliced in.  An object gets the marker as its
+    last member, inside its own closing brace; an array gets it as its last
+    element; a scalar becomes ``[scalar, "marker"]``.  Neither form adds a
+    nesting level, so values 1,000 levels deep still parse.
     """
-    first = F.substring(text, 1, 1)
-    last = F.substring(text, -1, 1)
-    inner = F.substring(text, F.lit(1), F.length(text) - 1)
-    is_obj = first == F.lit("{")
-    is_arr = first == F.lit("[")
-    empty = F.length(F.rtrim(inner, F.lit(" \t\n\r"))) == 1
-    closed = (is_obj & (last == F.lit("}"))) | (is_arr & (last == F.lit("]")))
+    first = f"substring({text}, 1, 1)"
+    last = f"substring({text}, -1, 1)"
+    inner = f"substring({text}, 1, length({text}) - 1)"
+    is_obj = f"({first} = '{{')"
+    is_arr = f"({first} = '[')"
+    empty = f"(length(trim(TRAILING ' \\t\\n\\r' FROM {inner})) = 1)"
+    closed = f"(({is_obj} AND {last} = '}}') OR ({is_arr} AND {last} = ']'))"
     wrapped = (
-        F.when(is_obj & empty & closed, F.lit(f'{{"{marker}":0}}'))
-        .when(is_arr & empty & closed, F.lit(f'["{marker}"]'))
-        .when(is_obj & closed, F.concat(inner, F.lit(f',"{marker}":0}}')))
-        .when(is_arr & closed, F.concat(inner, F.lit(f',"{marker}"]')))
-        .when(~is_obj & ~is_arr, F.concat(F.lit("["), text, F.lit(f',"{marker}"]')))
+        f"CASE WHEN {is_obj} AND {empty} AND {closed} THEN '{{\"{marker}\":0}}' "
+        f"WHEN {is_arr} AND {empty} AND {closed} THEN '[\"{marker}\"]' "
+        f"WHEN {is_obj} AND {closed} THEN concat({inner}, ',\"{marker}\":0}}') "
+        f"WHEN {is_arr} AND {closed} THEN concat({inner}, ',\"{marker}\"]') "
+        f"WHEN NOT {is_obj} AND NOT {is_arr} THEN concat('[', {text}, ',\"{marker}\"]') END"
     )
-    w = F.try_parse_json(wrapped)
-    return F.struct(w.alias("w"), is_obj.alias("is_obj"), is_arr.alias("is_arr"))
+    return f"named_struct('w', try_parse_json({wrapped}), 'is_obj', {is_obj}, 'is_arr', {is_arr})"
 
 
-def strict_parse_result(p: Column, marker: str) -> Column:
-    """Turn :func:`parse_strict`'s intermediate struct into ``(ok, value)``.
+def strict_parse_result_sql(p: str, marker: str) -> str:
+    """``(ok, value)`` from :func:`parse_strict_sql`'s struct ``p``.
 
-    Kept as a separate step so the single parse is materialised before the
-    marker checks read it.
+    ``ok`` holds when the marker survived at the very end; ``value`` is the
+    parsed value (objects keep the marker member, arrays the marker element).
     """
-    w = p["w"]
-    obj_ok = F.try_variant_get(w, f"$.{marker}", "int") == F.lit(0)
-    arr = F.try_variant_get(w, "$", "array<variant>")
-    arr_ok = F.try_variant_get(F.element_at(arr, -1), "$", "string") == F.lit(marker)
-    sca_ok = F.try_variant_get(w, "$[1]", "string") == F.lit(marker)
-    ok = F.coalesce(
-        F.when(p["is_obj"], obj_ok).when(p["is_arr"], arr_ok).otherwise(sca_ok), F.lit(False)
-    )
-    value = (
-        F.when(p["is_obj"], w)
-        .when(p["is_arr"], w)
-        .otherwise(F.try_variant_get(w, "$[0]", "variant"))
-    )
-    return F.struct(ok.alias("ok"), F.when(ok, value).alias("value"))
+    w = f"{p}.w"
+    ok = (f"coalesce(CASE WHEN {p}.is_obj THEN try_variant_get({w}, '$.{marker}', 'int') = 0 "
+          f"WHEN {p}.is_arr THEN try_variant_get(element_at(try_variant_get({w}, '$', 'array<variant>'), -1), "
+          f"'$', 'string') = '{marker}' "
+          f"ELSE try_variant_get({w}, '$[1]', 'string') = '{marker}' END, false)")
+    value = f"CASE WHEN {p}.is_obj OR {p}.is_arr THEN {w} ELSE try_variant_get({w}, '$[0]', 'variant') END"
+    return f"named_struct('ok', {ok}, 'value', {value})"
 
 
-def line_json_type(text: Column) -> Column:
+def line_json_type_sql(text: str) -> str:
     """Python type name of a line already known to be valid JSON, read from its text."""
-    first = F.substring(text, 1, 1)
-    return (
-        F.when(first == "{", F.lit("dict"))
-        .when(first == "[", F.lit("list"))
-        .when(first == '"', F.lit("str"))
-        .when(first.isin("t", "f"), F.lit("bool"))
-        .when(first == "n", F.lit("NoneType"))
-        .when(text.rlike("^-?(0|[1-9][0-9]*)$"), F.lit("int"))
-        .otherwise(F.lit("float"))
-    )
+    first = f"substring({text}, 1, 1)"
+    return (f"CASE WHEN {first} = '{{' THEN 'dict' WHEN {first} = '[' THEN 'list' "
+            f"WHEN {first} = '\"' THEN 'str' WHEN {first} IN ('t', 'f') THEN 'bool' "
+            f"WHEN {first} = 'n' THEN 'NoneType' WHEN {text} RLIKE r'^-?(0|[1-9][0-9]*)$' THEN 'int' "
+            f"ELSE 'float' END")
 
 
 def sql_string(text: str) -> str:

@@ -18,8 +18,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import line_json_type, new_marker, parse_strict, strict_parse_result
-from feedloom.functions.text import decode_utf8, starts_with_bom, strip_ws
+from feedloom.functions.json_values import line_json_type_sql, new_marker, parse_strict_sql, strict_parse_result_sql
+from feedloom.functions.values import strip_sql
 from feedloom.operators.rules import DEFAULT_RULES, Rule, first_failure
 
 MAX_LINE_BYTES = 10 * 1024 * 1024
@@ -44,20 +44,15 @@ def scan(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     on any later line stays in the text.  Oversize lines get a null text: they
     are never parsed, so they are never decoded either.
     """
-    bom = (F.col("byte_offset") == 0) & starts_with_bom(F.col("raw"))
-    body = F.when(bom, F.substring(F.col("raw"), 4, 1 << 30)).otherwise(F.col("raw"))
-    size = F.octet_length(F.col("raw")) - F.when(bom, 3).otherwise(0)
-    return (
-        lines.withColumn("bytes", size.cast("bigint"))
-        .withColumn(
-            "text",
-            F.when(F.col("bytes") < max_bytes, strip_ws(decode_utf8(body))),
-        )
-    )
+    bom = "(byte_offset = 0 AND substring(raw, 1, 3) = X'EFBBBF')"
+    size = f"CAST(octet_length(raw) - CASE WHEN {bom} THEN 3 ELSE 0 END AS BIGINT)"
+    body = f"CASE WHEN {bom} THEN substring(raw, 4) ELSE raw END"
+    text = f"CASE WHEN bytes < {max_bytes} THEN {strip_sql(f'make_valid_utf8(CAST({body} AS STRING))')} END"
+    return lines.selectExpr("*", f"{size} AS bytes").selectExpr("*", f"{text} AS text")
 
 
-def _bind(df: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add ``value`` as struct column ``name`` behind a generator.
+def _bind(df: DataFrame, name: str, value: str) -> DataFrame:
+    """Add the SQL expression ``value`` as struct column ``name`` behind a generator.
 
     Filters and projections above read the struct's fields as plain columns;
     the optimizer can neither push a filter below the generator (which would
@@ -65,7 +60,7 @@ def _bind(df: DataFrame, name: str, value: Column) -> DataFrame:
     would inline the expression into every reader).  Each expression is thus
     evaluated once per row and the generated code stays small.
     """
-    return df.select("*", F.explode(F.array(value)).alias(name))
+    return df.selectExpr("*", f"explode(array({value})) AS {name}")
 
 
 # One marker per process: no input can predict it, and equal plans share code.
@@ -79,28 +74,21 @@ def parse(scanned: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     the parsed value of any valid line.  Each line is parsed exactly once.
     """
     marker = _MARKER
-    oversize = F.col("bytes") >= max_bytes
-    blank = ~oversize & (F.col("text") == "")
-    parsed = F.when(~oversize & ~blank, parse_strict(F.col("text"), marker))
-    df = _bind(scanned, "_w", parsed)
-    df = _bind(df, "_p", strict_parse_result(F.col("_w"), marker)).drop("_w")
-    ok = F.coalesce(F.col("_p.ok"), F.lit(False))
-    jtype = line_json_type(F.col("text"))
-    shape = (
-        F.when(oversize, F.lit(OVERSIZE))
-        .when(blank, F.lit(BLANK))
-        .when(~ok, F.lit(MALFORMED))
-        .when(jtype != "dict", F.lit(NOT_OBJECT))
-        .otherwise(F.lit("object"))
-    )
-    df = _bind(df, "_s", F.struct(shape.alias("shape"), jtype.alias("jtype")))
-    return df.select(
-        *[c for c in scanned.columns],
-        F.col("_s.shape").alias("_shape"),
-        F.when(F.col("_s.shape") == NOT_OBJECT, F.col("_s.jtype")).alias("json_type"),
-        F.col("_p.value").alias("json_value"),
-        F.when(F.col("_s.shape") == "object", F.col("_p.value")).alias("record"),
-        F.lit(marker).alias("marker"),
+    skip = f"(bytes >= {max_bytes} OR text = '')"
+    df = _bind(scanned, "_w", f"CASE WHEN NOT {skip} THEN {parse_strict_sql('text', marker)} END")
+    df = _bind(df, "_p", strict_parse_result_sql("_w", marker)).drop("_w")
+    jtype = line_json_type_sql("text")
+    shape = (f"CASE WHEN bytes >= {max_bytes} THEN '{OVERSIZE}' WHEN text = '' THEN '{BLANK}' "
+             f"WHEN NOT coalesce(_p.ok, false) THEN '{MALFORMED}' WHEN {jtype} != 'dict' THEN '{NOT_OBJECT}' "
+             f"ELSE 'object' END")
+    df = _bind(df, "_s", f"named_struct('shape', {shape}, 'jtype', {jtype})")
+    return df.selectExpr(
+        *scanned.columns,
+        "_s.shape AS _shape",
+        f"CASE WHEN _s.shape = '{NOT_OBJECT}' THEN _s.jtype END AS json_type",
+        "CASE WHEN _p.ok THEN _p.value END AS json_value",
+        "CASE WHEN _s.shape = 'object' THEN _p.value END AS record",
+        f"'{marker}' AS marker",
     )
 
 
@@ -117,7 +105,7 @@ def classify(lines: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES,
     enable_duplicate_keys(lines.sparkSession)
     parsed = parse(scan(lines, max_bytes), max_bytes)
     is_obj = F.col("_shape") == "object"
-    df = _bind(parsed, "_r", F.when(is_obj, first_failure("record", rules)))
+    df = parsed.select("*", F.explode(F.array(F.when(is_obj, first_failure("record", rules)))).alias("_r"))
     status = F.when(is_obj, F.when(F.col("_r") == "", F.lit(KEPT)).otherwise(F.lit(FILTERED))) \
         .otherwise(F.col("_shape"))
     return df.select(
