@@ -36,8 +36,8 @@ SPACE = "\t-\r \x85\xa0  -     　"
 UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEADING_SPACE = re.compile(f"[{SPACE}]*")
 PIECE = regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
-CACHED_UNITS = 300_000
-CHARS_AT_ONCE = 2_000_000
+CACHED_UNITS = 600_000
+CHARS_AT_ONCE = 4_000_000
 
 
 class PrefixCounter:
@@ -93,6 +93,9 @@ class PrefixCounter:
         """Counts inside runs of spaces with the word behind them, as 32-bit integers."""
         split = {}
         for unit in units:
+            if unit[0] == " " and unit[1:].isalpha():
+                split[unit] = (1, [unit])  # by far the most common case
+                continue
             spaces = LEADING_SPACE.match(unit).end()
             # The last space belongs to the word, or stands alone before it.
             behind = PIECE.findall(unit[max(0, spaces - 1):]) if spaces < len(unit) else []
