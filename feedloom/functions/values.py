@@ -102,7 +102,7 @@ def _truthy_sql(st: str) -> str:
     return (
         f"CASE WHEN {kind} = 'null' THEN false WHEN {kind} = 'boolean' THEN {x.text} = 'true' "
         f"WHEN {kind} IN ('integer', 'float') THEN try_variant_get({x.v}, '$', 'double') != 0 "
-        f"WHEN {kind} = 'string' THEN {x.text} != '' WHEN {kind} = 'array' THEN {x.schema} != 'ARRAY<VOID>' "
+        f"WHEN {kind} = 'string' THEN {x.text} != '' WHEN {kind} = 'array' THEN size(try_variant_get({x.v}, '$', 'array<variant>')) > 0 "
         f"WHEN {kind} = 'object' THEN {x.schema} != 'OBJECT<>' ELSE false END"
     )
 

@@ -20,7 +20,6 @@ from feedloom.operators import classify as C
 from feedloom.operators.numbering import number_lines, with_line_numbers
 from feedloom.operators.project import Field, count_children, explode_children, first_present, project
 from feedloom.operators.rules import DEFAULT_RULES, Rule
-from feedloom.session import spread
 from feedloom.sources import tables
 
 CLUB_COLUMNS = ("club_id", "name", "championship", "foundation_date", "city", "state", "country",
@@ -87,7 +86,7 @@ class Feed:
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "Feed":
         scan = tables.feed_lines(spark, tables_dir)
         index = scan.select("line_id", "file_id", "byte_offset")
-        return cls(spread(scan), tables.feed_files(spark, tables_dir), line_index=index, **kw)
+        return cls(scan, tables.feed_files(spark, tables_dir), line_index=index, **kw)
 
     @property
     def spark(self) -> SparkSession:

@@ -30,7 +30,7 @@ def approx_age_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1
     1/10,000 of the group size, well inside a 1% bound, with bounded state.
     """
     players = Feed.from_tables(spark, tables_dir).players_unnumbered()
-    ages = players.filter(F.col("age").rlike("^[0-9]{1,3}$")).select("position", F.col("age").cast("int").alias("age"))
+    ages = players.filter(F.col("age").rlike(r"^[0-9]{1,3}\z")).select("position", F.col("age").cast("int").alias("age"))
     return ages.groupBy("position").agg(
         F.count(F.lit(1)).alias("players"),
         F.percentile_approx("age", 0.5, accuracy).cast("int").alias("p50"),

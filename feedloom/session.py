@@ -1,11 +1,11 @@
-"""Session-level helpers: shared work folders and input parallelism."""
+"""Session-level helpers: shared work folders."""
 
 from __future__ import annotations
 
 import tempfile
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -30,15 +30,3 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of ``name``."""
     return f"{checkpoint_root(spark)}/{name}/{uuid.uuid4().hex}"
-
-
-def spread(df: DataFrame) -> DataFrame:
-    """Round-robin a scan that yields fewer partitions than the cluster has cores.
-
-    A large table already arrives in many splits and is returned unchanged;
-    a small file stored as a single row group would otherwise run in one task.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < cores:
-        return df.repartition(cores)
-    return df

@@ -1,6 +1,8 @@
 """Table-driven cases for the column operators, on small frames built here."""
 
-import pytest
+import json
+from datetime import date
+
 from pyspark.sql import functions as F
 
 from feedloom.functions.json_values import Value, to_text, value_kind
@@ -38,15 +40,15 @@ def test_value_kind(spark):
                                               "null", "array", "object", "integer"]
 
 
-@pytest.mark.parametrize("text,iso", [
-    ('"2024-01-18"', "2024-01-18"), ('"18/01/2024"', "2024-01-18"), ('"2024/01/18"', "2024-01-18"),
-    ('" 2024-01-18 "', "2024-01-18"), ('"2024-1-8"', "2024-01-08"), ('"8/1/2024"', "2024-01-08"),
-    ('"18-01-2024"', ""), ('"free text"', ""), ('""', ""), ('"   "', ""), ('null', ""), ('2024', ""),
-    ('"2023-02-29"', ""), ('"2024-02-29"', "2024-02-29"), ('"0000-01-01"', ""), ('"0001-01-01"', "0001-01-01"),
-    ('"24-01-18"', ""), ('"2024-001-01"', ""), ('"2024-01-18T00:00"', ""), ('"2024-13-01"', ""),
-])
-def test_normalize_date(spark, text, iso):
-    assert _eval(spark, [text], normalize_date) == [iso]
+def test_normalize_date(spark):
+    days = [date(1, 1, 1), date(1899, 12, 31), date(2000, 2, 29), date(2031, 7, 4)]
+    layouts = ("{0:04}-{1:02}-{2:02}", "{2:02}/{1:02}/{0:04}", "{0:04}/{1:02}/{2:02}",
+               "{0:04}-{1}-{2}", "{2}/{1}/{0:04}", "\t{0:04}-{1:02}-{2:02} ")
+    accepted = {layout.format(d.year, d.month, d.day): d.isoformat() for d in days for layout in layouts}
+    refused = ["1900-02-29", "31/04/2031", "2031/00/10", "04-07-2031", "31-07-04", "2031-007-04",
+               "2031-07-04 12:00", "0000-05-05", "tomorrow", "", " "]
+    cases = [json.dumps(t) for t in [*accepted, *refused, None, 20310704]]
+    assert _eval(spark, cases, normalize_date) == [*accepted.values()] + [""] * (len(refused) + 2)
 
 
 def test_join_list(spark):
@@ -55,18 +57,18 @@ def test_join_list(spark):
 
 
 def test_display_list_and_date(spark):
-    cases = ['[" azul ", null, "", "preto"]', '" x "', '5', '[0, false, [], {}, "a"]']
-    assert _eval(spark, cases, display_list) == ["azul, preto", "x", "", "a"]
+    cases = ['[" azul ", null, "", "preto"]', '" x "', '5', '[0, false, [], {}, "a"]', '[[null], "a"]']
+    assert _eval(spark, cases, display_list) == ["azul, preto", "x", "", "a", "[null], a"]
     df = spark.createDataFrame([("2024-01-18",), ("2024-1-8",), (" 2024 ",), ("",), ("a-b-c-d",)], "s string")
     got = [r.o for r in df.select(display_date(F.col("s")).alias("o")).collect()]
     assert got == ["18/01/2024", "8/1/2024", "2024", "", "a-b-c-d"]
 
 
 def test_championship_rule(spark):
-    ok = ['{"championship":"SERIE A"}', '{"championship":"Série B"}', '{"championship":" serie a "}',
-          '{"championship":"série a"}', '{"championship":"SÉRIE B"}']
-    out = ['{"championship":"SERIE C"}', '{"championship":"SEM CAMPEONATO"}', '{"championship":" "}',
-           '{"championship":"123"}', '{"championship":"Se\\u0301rie A"}', '{"championship":"Série  A"}']
+    accepted = [change(f"{pad}{word} {tier}{pad}") for change in (str.upper, str.title, str.swapcase)
+                for word in ("serie", "série") for tier in "ab" for pad in ("", "  ")]
+    refused = ["Serie D", "Serie", "A", "Copa Serie A", "Serie-B", "  ", "7", "Se\u0301rie B", "Série\tA"]
+    ok, out = ([json.dumps({"championship": name}) for name in names] for names in (accepted, refused))
     invalid = ['{"championship":""}', '{"championship":null}', '{}', '{"championship":123}']
     texts = ok + out + invalid
     df = _json_values(spark, texts).select("i", first_failure("v", DEFAULT_RULES).alias("r"),

@@ -38,3 +38,18 @@ def test_scan_reads_only_needed_columns(spark, folder):
     text = _plan(lines.number_lines(spark, folder))
     for schema in re.findall(r"ReadSchema: struct<([^>]*)>", text):
         assert "raw" not in schema
+
+
+@pytest.mark.parametrize("query", [lines.classify_lines, lines.duplicate_lines, records.clubs_table, quality.run_stats])
+def test_lines_are_not_dealt_out_before_work_starts(spark, folder, query):
+    assert "RoundRobinPartitioning" not in _plan(query(spark, folder))
+
+
+def test_late_files_form_no_pairs_of_all_rows(spark, folder):
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        text = _plan(lines.late_files(spark, folder))
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    assert "CartesianProduct" not in text and "NestedLoop" not in text
