@@ -39,7 +39,7 @@ COPIED, PARAPHRASED = 0.7, 0.5  # share of an item's words found in order
 ANSWER_WORDS = 5
 ITEMS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 500_000
-SCORES_AT_ONCE = 4_000_000
+SCORES_AT_ONCE = 200_000  # few enough to stay in a core's cache
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -62,6 +62,24 @@ def _passages(sizes: np.ndarray) -> np.ndarray:
     return np.cumsum((np.arange(sizes.sum()) - np.repeat(starts, sizes)) % PASSAGE == 0) - 1
 
 
+def _grid(values: np.ndarray, passages: np.ndarray, filler: int) -> np.ndarray:
+    """``values`` with a row per passage, short rows ending in ``filler``."""
+    starts = np.flatnonzero(np.diff(passages, prepend=-1))
+    out = np.full((len(starts), PASSAGE), filler, np.int32)
+    out[passages, np.arange(len(values)) - starts[passages]] = values
+    return out
+
+
+def _passage_sums(rows: np.ndarray, chosen: np.ndarray, passages: np.ndarray) -> np.ndarray:
+    """The sum of ``rows[chosen]`` over each passage."""
+    grid = _grid(chosen, passages, len(rows))
+    rows = np.vstack([rows, np.zeros_like(rows[:1])])
+    out = rows.take(grid[:, 0], 0)
+    for place in range(1, PASSAGE):
+        out += rows.take(grid[:, place], 0)
+    return out
+
+
 def _summed(texts: DataFrame, columns: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
     """The sum over all texts of a matrix with a row per term, to which ``add`` adds a slice of texts."""
     def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -86,8 +104,9 @@ def latent_space(texts: DataFrame) -> np.ndarray:
     Every latent dimension is scaled to the same variance.
     """
     def count(total: np.ndarray, terms: np.ndarray, passages: np.ndarray) -> None:
-        found = np.unique(passages * TERMS + terms) % TERMS
-        total[:, 0] += np.bincount(found, minlength=TERMS)
+        grid = np.sort(_grid(terms, passages, TERMS).astype(np.int16), axis=1)
+        new = np.diff(grid, axis=1, prepend=-1) != 0
+        total[:, 0] += np.bincount(grid[new], minlength=TERMS + 1)[:TERMS]
         total[0, 1] += passages[-1] + 1
 
     counts = _summed(texts, 2, count)
@@ -96,10 +115,12 @@ def latent_space(texts: DataFrame) -> np.ndarray:
     weighted = (weights[:, None] * omega).astype(np.float32)
 
     def multiply(total: np.ndarray, terms: np.ndarray, passages: np.ndarray) -> None:
-        products = np.add.reduceat(weighted[terms], np.flatnonzero(np.diff(passages, prepend=-1)))
+        products = _passage_sums(weighted, terms, passages)
         order = np.argsort(terms.astype(np.int16), kind="stable")
-        firsts = np.flatnonzero(np.diff(terms[order], prepend=-1))
-        total[terms[order][firsts]] += np.add.reduceat(products[passages[order]], firsts)
+        # The passages of each term are added up the same way, in groups that no two terms share.
+        groups = _passages(np.bincount(terms, minlength=TERMS))
+        owners = terms[order][np.flatnonzero(np.diff(groups, prepend=-1))]
+        np.add.at(total, owners, _passage_sums(products, passages[order], groups))
 
     product = weights[:, None] * _summed(texts, RANK + EXTRA, multiply)
     core = omega.T @ product
@@ -110,9 +131,10 @@ def latent_space(texts: DataFrame) -> np.ndarray:
 
 def _window_vectors(space: np.ndarray, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
     """Unit vectors of the windows that start at ``at``."""
-    sums = np.cumsum(space[flat & (TERMS - 1)], 0, dtype=np.float64)
-    before = np.where((at > 0)[:, None], sums[at - 1], 0)
-    out = (sums[at + WINDOW - 1] - before).astype(np.float32)
+    terms = flat & (TERMS - 1)
+    out = space.take(terms[at], 0)
+    for place in range(1, WINDOW):
+        out += space.take(terms[at + place], 0)
     return out / (np.linalg.norm(out, axis=1, keepdims=True) + 1e-12)
 
 
