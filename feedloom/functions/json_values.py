@@ -11,6 +11,7 @@ forms add no nesting level, so values 1,000 levels deep still parse.
 
 from __future__ import annotations
 
+import re
 import secrets
 from dataclasses import dataclass
 
@@ -24,6 +25,26 @@ def new_marker() -> str:
     return "m" + secrets.token_hex(16)
 
 
+# Opens the strings that stand for numbers whose form parsing would lose.
+NUMBER_MARK = new_marker()
+
+# Integers of 19 and more digits and floats of value -0.0; a number before a colon is no JSON.
+_FRAGILE = (r"(?:-?[1-9][0-9]{18,}+|-0(?:\.0++|(?:\.0++)?[eE][+-]?[0-9]++))(?![0-9.eE+-]|[ \t\n\r]*+:)")
+_OTHER = (r'(?:"(?:[^"\\]++|\\[\s\S])*+"|[^"0-9-]++|(?!' + _FRAGILE + r")[0-9-][0-9.eE+-]*+)*+")
+
+
+def mark_numbers_sql(text: str) -> str:
+    """SQL of ``text`` with each long integer and each negative zero as a marked string.
+
+    Parsed numbers no longer show whether a long one had a fraction, integers
+    beyond 38 digits lose digits, and -0.0 its sign.  Text inside strings is
+    left alone, and no invalid text becomes valid.
+    """
+    return (f"CASE WHEN {text} RLIKE {sql_string(r'[0-9]{19}|(^|[:,\[ \t\n\r])-0[.eE]')} "
+            f"THEN regexp_replace({text}, {sql_string(chr(92) + 'G(' + _OTHER + ')(' + _FRAGILE + ')')}, "
+            f"'$1\"{NUMBER_MARK}$2\"') ELSE {text} END")
+
+
 def parse_strict_sql(text: str, marker: str) -> str:
     """SQL parsing ``text`` as exactly one JSON value, with a single parse.
 
@@ -83,14 +104,17 @@ def sql_string(text: str) -> str:
 
 def member_sql(record: str, name: str) -> str:
     """SQL of the top-level member ``name`` of the object variant ``record``."""
-    path = "$[" + "'" + name.replace("\\", "\\\\").replace("'", "\\'") + "'" + "]"
-    return f"try_variant_get({record}, {sql_string(path)}, 'variant')"
+    if re.fullmatch(r"\w+", name):
+        return f"try_variant_get({record}, '$.{name}', 'variant')"
+    # Paths cannot hold every name, field names can.
+    return f"try_variant_get({record}, '$', {sql_string(f'struct<{ident(name)}: variant>')}).{ident(name)}"
 
 
 def member(record: Column, name: str) -> Column:
     """Top-level member ``name`` of an object variant (null when absent)."""
-    escaped = name.replace("\\", "\\\\").replace("'", "\\'")
-    return F.try_variant_get(record, f"$['{escaped}']", "variant")
+    if re.fullmatch(r"\w+", name):
+        return F.try_variant_get(record, f"$.{name}", "variant")
+    return F.try_variant_get(record, "$", f"struct<{ident(name)}: variant>")[name]
 
 
 def is_object(v: Column) -> Column:
@@ -133,7 +157,9 @@ class Value:
         return F.expr(self.v)
 
 
-_BIG_INTEGER = r"^DECIMAL\((19|[2-9][0-9]),0\)$"
+def marked_sql(x: Value) -> str:
+    """Whether a value is a number that was parsed as a marked string."""
+    return f"({x.schema} = 'STRING' AND startswith({x.text}, '{NUMBER_MARK}'))"
 
 
 def value_kind_sql(x: Value) -> str:
@@ -141,17 +167,17 @@ def value_kind_sql(x: Value) -> str:
     return (
         f"CASE WHEN {x.v} IS NULL THEN CAST(NULL AS STRING) WHEN {s} = 'VOID' THEN 'null' "
         f"WHEN startswith({s}, 'OBJECT') THEN 'object' WHEN startswith({s}, 'ARRAY') THEN 'array' "
+        f"WHEN {marked_sql(x)} THEN CASE WHEN {x.text} RLIKE '-0[.eE]' THEN 'float' ELSE 'integer' END "
         f"WHEN {s} = 'STRING' THEN 'string' WHEN {s} = 'BOOLEAN' THEN 'boolean' "
-        f"WHEN {s} = 'BIGINT' OR {s} RLIKE {sql_string(_BIG_INTEGER)} THEN 'integer' ELSE 'float' END"
+        f"WHEN {s} = 'BIGINT' THEN 'integer' ELSE 'float' END"
     )
 
 
 def value_kind(x: Value) -> Column:
     """JSON kind: string, integer, float, boolean, null, array or object.
 
-    Null for a SQL null (an absent member).  Integers are stored by Spark as
-    BIGINT, or as a scale-0 DECIMAL beyond the BIGINT range; a scale-0 DECIMAL
-    within that range can only come from a literal such as ``2.0``.
+    Null for a SQL null (an absent member).  Integers are stored as BIGINT or,
+    from 19 digits on, as marked strings; so a DECIMAL always had a fraction.
     """
     return F.expr(value_kind_sql(x))
 
@@ -180,7 +206,10 @@ def to_text_sql(x: Value) -> str:
     dec = f"CASE WHEN contains({t}, '.') THEN {t} ELSE concat({t}, '.0') END"
     return (
         f"coalesce(CASE WHEN {s} = 'BOOLEAN' THEN CASE WHEN {t} = 'true' THEN 'True' ELSE 'False' END "
-        f"WHEN startswith({s}, 'DECIMAL') AND NOT ({s} RLIKE {sql_string(_BIG_INTEGER)}) "
+        f"WHEN {marked_sql(x)} THEN CASE WHEN {t} RLIKE '-0[.eE]' THEN '-0.0' ELSE substring({t}, {len(NUMBER_MARK) + 1}) END "
+        f"WHEN startswith({s}, 'ARRAY') OR startswith({s}, 'OBJECT') "
+        f"THEN regexp_replace({t}, '\"{NUMBER_MARK}([^\"]*)\"', '$1') "
+        f"WHEN startswith({s}, 'DECIMAL') "
         f"THEN CASE WHEN {short} THEN {dec} ELSE {dbl} END "
         f"WHEN {s} = 'DOUBLE' THEN {dbl} ELSE {t} END, '')"
     )

@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, sql_string, facets_sql, from_facets, to_text_sql, value_kind_sql
+from feedloom.functions.json_values import Value, facets_sql, from_facets, marked_sql, sql_string, to_text_sql, value_kind_sql
 from feedloom.functions.text import WHITESPACE, strip_ws
 
 
@@ -100,7 +100,7 @@ def _truthy_sql(st: str) -> str:
     x = from_facets(st)
     kind = value_kind_sql(x)
     return (
-        f"CASE WHEN {kind} = 'null' THEN false WHEN {kind} = 'boolean' THEN {x.text} = 'true' "
+        f"CASE WHEN {marked_sql(x)} THEN {kind} = 'integer' WHEN {kind} = 'null' THEN false WHEN {kind} = 'boolean' THEN {x.text} = 'true' "
         f"WHEN {kind} IN ('integer', 'float') THEN try_variant_get({x.v}, '$', 'double') != 0 "
         f"WHEN {kind} = 'string' THEN {x.text} != '' WHEN {kind} = 'array' THEN size(try_variant_get({x.v}, '$', 'array<variant>')) > 0 "
         f"WHEN {kind} = 'object' THEN {x.schema} != 'OBJECT<>' ELSE false END"
@@ -114,7 +114,7 @@ def display_list(x: Value) -> Column:
     """
     kept = f"filter({_elements_sql(x.v)}, st -> {_truthy_sql('st')})"
     texts = f"transform({kept}, st -> {strip_sql(to_text_sql(from_facets('st')))})"
-    bare = f"CASE WHEN {x.schema} = 'STRING' THEN {strip_sql(x.text)} END"
+    bare = f"CASE WHEN {value_kind_sql(x)} = 'string' THEN {strip_sql(x.text)} END"
     return F.expr(f"coalesce(array_join({texts}, ', '), {bare}, '')")
 
 

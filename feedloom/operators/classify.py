@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import line_json_type_sql, new_marker, parse_strict_sql, strict_parse_result_sql
+from feedloom.functions.json_values import line_json_type_sql, mark_numbers_sql, new_marker, parse_strict_sql, strict_parse_result_sql
 from feedloom.functions.values import strip_sql
 from feedloom.operators.rules import DEFAULT_RULES, Rule, first_failure
 
@@ -75,7 +75,8 @@ def parse(scanned: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """
     marker = _MARKER
     skip = f"(bytes >= {max_bytes} OR text = '')"
-    df = _bind(scanned, "_w", f"CASE WHEN NOT {skip} THEN {parse_strict_sql('text', marker)} END")
+    df = _bind(scanned, "_t", f"CASE WHEN NOT {skip} THEN {mark_numbers_sql('text')} END")
+    df = _bind(df, "_w", f"CASE WHEN _t IS NOT NULL THEN {parse_strict_sql('_t', marker)} END").drop("_t")
     df = _bind(df, "_p", strict_parse_result_sql("_w", marker)).drop("_w")
     jtype = line_json_type_sql("text")
     shape = (f"CASE WHEN bytes >= {max_bytes} THEN '{OVERSIZE}' WHEN text = '' THEN '{BLANK}' "

@@ -79,8 +79,12 @@ def explode_children(df: DataFrame, key: str = "players", record: str = "record"
     and ``child`` (the element).  Non-array members and non-object elements
     give no rows; an empty object does.  Runs map-side, with no shuffle.
     """
-    elements = list_elements(member(F.col(record), key))
-    exploded = df.select(*keep, F.posexplode(elements).alias("child_position", "child"))
+    return explode_objects(df, member(F.col(record), key), keep)
+
+
+def explode_objects(df: DataFrame, array: Column, keep: Sequence[str] = ()) -> DataFrame:
+    """:func:`explode_children` of the JSON array ``array``."""
+    exploded = df.select(*keep, F.posexplode(list_elements(array)).alias("child_position", "child"))
     return exploded.filter(is_object(F.col("child"))).withColumn(
         "child_position", F.col("child_position").cast("int")
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, sql_string, to_text_sql
+from feedloom.functions.json_values import Value, marked_sql, sql_string, to_text_sql
 from feedloom.functions.values import strip_sql
 
 INVALID = "CHAMPIONSHIP_INVALID"
@@ -40,7 +40,7 @@ def first_failure(record: str, rules: Sequence[Rule]) -> Column:
 
 
 def normalized_text_sql(x: Value) -> str:
-    return (f"CASE WHEN {x.schema} = 'STRING' AND {x.text} != '' "
+    return (f"CASE WHEN {x.schema} = 'STRING' AND {x.text} != '' AND NOT {marked_sql(x)} "
             f"THEN replace(upper({strip_sql(x.text)}), 'É', 'E') END")
 
 

@@ -6,8 +6,8 @@ their line numbers do, so no line numbering is needed here.
 
 A club may hold a large share of all rows, so nothing here windows over a whole
 club: the latest version is a ``max_by`` aggregate (partial per partition), and
-the history compares neighbours inside hourly arrival buckets, carrying each
-bucket's last row across to the next through small per-bucket tables.
+the history compares neighbours inside byte ranges of each delivery, carrying each
+range's last row across to the next through small tables with a row per range.
 """
 
 from __future__ import annotations
@@ -15,29 +15,43 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.plans.clubs import CLUB_COLUMNS, PLAYER_COLUMNS, Feed
+from feedloom.functions.json_values import member
+from feedloom.operators.project import explode_objects, project
+from feedloom.plans.clubs import CLUB_COLUMNS, PLAYER_COLUMNS, PLAYER_SPEC, Feed
+from feedloom.session import work_dir
+from feedloom.sinks.tables import VersionedTable, written
 from feedloom.sources import tables
 
 VALUE_COLUMNS = CLUB_COLUMNS[1:]
+BUCKET_BYTES = 1 << 25  # bytes of a delivery whose club rows are compared in one task
 
 
 def _order_key() -> F.Column:
     return F.struct("arrived_at", "file_id", "byte_offset")
 
 
-def keyed_clubs(feed: Feed) -> DataFrame:
-    """clubs_table rows with a non-empty club_id, plus their file's arrival time."""
-    clubs = feed.clubs_unnumbered().filter(F.col("club_id") != "")
+def keyed_clubs(feed: Feed, *more: str) -> DataFrame:
+    """clubs_table rows with a non-empty club_id, plus their file's arrival time.
+
+    ``more`` names further members to carry along as parsed values.
+    """
+    kept = feed.kept.select("line_id", "file_id", "byte_offset", "record", *[member(F.col("record"), m).alias(m) for m in more])
+    clubs = project(kept, feed.club_spec, keep=("line_id", "file_id", "byte_offset", *more)).filter(F.col("club_id") != "")
     return clubs.join(feed.files.select("file_id", "arrived_at"), "file_id")
 
 
-def latest_versions(feed: Feed) -> DataFrame:
+def latest_versions(feed: Feed, *more: str) -> DataFrame:
     """The last row of every club id in feed order."""
-    clubs = keyed_clubs(feed)
-    row = F.struct("line_id", "arrived_at", *VALUE_COLUMNS)
-    latest = clubs.groupBy("club_id").agg(F.max_by(row, _order_key()).alias("_r"))
-    return latest.select("club_id", *[F.col(f"_r.{c}").alias(c) for c in VALUE_COLUMNS],
-                         F.col("_r.line_id").alias("line_id"), F.col("_r.arrived_at").alias("arrived_at"))
+    columns = (*VALUE_COLUMNS, "line_id", "arrived_at", *more)
+    latest = keyed_clubs(feed, *more).groupBy("club_id").agg(F.max_by(F.struct(*columns), _order_key()).alias("_r"))
+    return latest.select("club_id", *[F.col(f"_r.{c}").alias(c) for c in columns])
+
+
+def versions_with_players(feed: Feed) -> tuple[DataFrame, DataFrame]:
+    """(latest version of every club, the players on those versions' lines), from one parse."""
+    latest = written(latest_versions(feed, "players"), "latest_versions")
+    children = explode_objects(latest, F.col("players"), keep=("club_id", "arrived_at"))
+    return latest.drop("players"), project(children, PLAYER_SPEC, record="child", keep=("club_id", "arrived_at"))
 
 
 def latest_club_version(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -47,47 +61,31 @@ def latest_club_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def merge_clubs(current: DataFrame, latest: DataFrame) -> DataFrame:
     """Club table after upserting ``latest``: replaced or inserted, others unchanged."""
-    incoming = latest.select(*CLUB_COLUMNS, F.col("arrived_at").alias("published_at"))
-    untouched = current.join(latest.select("club_id"), "club_id", "left_anti")
-    return untouched.select(*CLUB_COLUMNS, "published_at").unionByName(incoming)
+    values = F.struct(*VALUE_COLUMNS, "published_at")
+    incoming = latest.withColumnRenamed("arrived_at", "published_at").select("club_id", values.alias("_new"))
+    both = current.select("club_id", values.alias("_old")).join(incoming, "club_id", "full")
+    return both.select("club_id", F.coalesce("_new", "_old").alias("_r")).select("club_id", "_r.*")
 
 
 def merge_players(current: DataFrame, latest: DataFrame, players: DataFrame) -> DataFrame:
-    """Player table after replacing the players of every club with a new version.
-
-    ``players`` holds players_table rows with their line_id; only those of each
-    version's own line are taken, under the version's club_id.
-    """
-    versions = latest.select("line_id", F.col("club_id").alias("_cid"), F.col("arrived_at").alias("published_at"))
-    incoming = players.join(versions, "line_id").select(
-        F.col("_cid").alias("club_id"), *PLAYER_COLUMNS[1:], "published_at"
-    )
+    """Player table after replacing the players of every club in ``latest`` by ``players``."""
     untouched = current.join(latest.select("club_id"), "club_id", "left_anti")
-    return untouched.select(*PLAYER_COLUMNS, "published_at").unionByName(incoming)
+    incoming = players.withColumnRenamed("arrived_at", "published_at")
+    return untouched.select(*PLAYER_COLUMNS, "published_at").unionByName(incoming.select(*PLAYER_COLUMNS, "published_at"))
 
 
 def upsert_club_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published club table after merging the feed's latest version of each club."""
-    from feedloom.sinks.tables import VersionedTable
-    from feedloom.session import work_dir
-
-    feed = Feed.from_tables(spark, tables_dir)
     table = VersionedTable(spark, work_dir(spark, "club_current"))
-    table.commit(tables.club_current(spark, tables_dir))
-    table.commit(merge_clubs(table.read(), latest_versions(feed)))
+    table.commit(merge_clubs(tables.club_current(spark, tables_dir), latest_versions(Feed.from_tables(spark, tables_dir))))
     return table.read()
 
 
 def upsert_player_current(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The published player table after replacing the players of every updated club."""
-    from feedloom.sinks.tables import VersionedTable
-    from feedloom.session import work_dir
-
-    feed = Feed.from_tables(spark, tables_dir)
+    latest, players = versions_with_players(Feed.from_tables(spark, tables_dir))
     table = VersionedTable(spark, work_dir(spark, "player_current"))
-    table.commit(tables.player_current(spark, tables_dir))
-    players = feed.players_unnumbered().select("line_id", *PLAYER_COLUMNS)
-    table.commit(merge_players(table.read(), latest_versions(feed), players))
+    table.commit(merge_players(tables.player_current(spark, tables_dir), latest, players))
     return table.read()
 
 
@@ -118,12 +116,11 @@ def club_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def player_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per club in both the feed and the published table: players added, removed, kept."""
     feed = Feed.from_tables(spark, tables_dir)
-    latest = latest_versions(feed)
-    both = tables.club_current(spark, tables_dir).select("club_id").join(latest.select("club_id", "line_id"), "club_id")
+    latest, players = versions_with_players(feed)
+    both = tables.club_current(spark, tables_dir).select("club_id").join(latest.select("club_id"), "club_id")
     old = tables.player_current(spark, tables_dir).join(both.select("club_id"), "club_id", "left_semi") \
         .select("club_id", "player_id")
-    new = feed.players_unnumbered().select("line_id", "player_id").join(both, "line_id") \
-        .select("club_id", "player_id")
+    new = players.join(both, "club_id", "left_semi").select("club_id", "player_id")
     old_rows = old.groupBy("club_id").agg(F.count(F.lit(1)).alias("old_rows"))
     new_rows = new.groupBy("club_id").agg(F.count(F.lit(1)).alias("new_rows"))
     o = old.filter(F.col("player_id") != "").distinct().withColumn("_o", F.lit(True))
@@ -142,10 +139,10 @@ def player_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
 def club_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Versioned history of each club: one row per period in which its values held."""
     feed = Feed.from_tables(spark, tables_dir)
-    rows = keyed_clubs(feed).select(
-        "club_id", F.struct(*VALUE_COLUMNS).alias("vals"), "arrived_at", "file_id", "byte_offset",
-        F.date_trunc("hour", "arrived_at").alias("bucket"),
-    ).withColumn("k", _order_key())
+    rows = written(keyed_clubs(feed).select(
+        "club_id", F.struct(*VALUE_COLUMNS).alias("vals"), "arrived_at", _order_key().alias("k"),
+        F.struct("arrived_at", "file_id", F.floor(F.col("byte_offset") / BUCKET_BYTES).alias("range")).alias("bucket"),
+    ), "club_rows")
 
     in_bucket = Window.partitionBy("club_id", "bucket").orderBy("k")
     rows = rows.withColumn("prev", F.lag("vals").over(in_bucket))
@@ -154,8 +151,8 @@ def club_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         .select("club_id", "bucket", F.lag("last_vals").over(by_bucket).alias("carry"))
     rows = rows.join(last, ["club_id", "bucket"])
     prev = F.when(F.col("prev").isNotNull(), F.col("prev")).otherwise(F.col("carry"))
-    starts = rows.filter(prev.isNull() | (prev != F.col("vals"))).select(
-        "club_id", "bucket", "k", "vals", "arrived_at")
+    starts = written(rows.filter(prev.isNull() | (prev != F.col("vals"))).select(
+        "club_id", "bucket", "k", "vals", "arrived_at"), "version_starts")
 
     starts = starts.withColumn("rn", F.row_number().over(in_bucket)) \
         .withColumn("next_in", F.lead("arrived_at").over(in_bucket))

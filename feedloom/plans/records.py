@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, facets, from_facets, member, to_text, value_kind
+from feedloom.functions.json_values import Value, facets, from_facets, is_object, member, to_text, value_kind
 from feedloom.functions.values import (
     display_list as display_list_col,
     display_date as display_date_col,
     element_count,
     join_list,
+    list_elements,
     normalize_date,
 )
 from feedloom.operators.project import Field, count_children, first_present, project
@@ -75,19 +78,23 @@ def to_text_fields(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def field_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which top-level keys each partner sends, with which JSON types, and how often."""
+    """Which top-level keys each partner sends, with which JSON types, and how often.
+
+    Every parsed object holds the parser's marker member exactly once, so the
+    marker's count is the partner's number of objects.
+    """
     feed = Feed.from_tables(spark, tables_dir)
-    objects = feed.objects.select("line_id", "file_id", "marker", "record")
-    files = feed.files.select("file_id", "partner")
-    m = _members(objects).select("file_id", "member", value_kind(from_facets("_f")).alias("json_type"))
-    counts = m.groupBy("file_id", "member", "json_type").agg(F.count(F.lit(1)).alias("n"))
-    per_partner = counts.join(files, "file_id", "left").groupBy("partner", "member", "json_type") \
+    members = feed.objects.select("file_id", "marker", F.explode(F.try_variant_get("record", "$", "map<string,variant>")).alias("member", "value"))
+    typed = members.select("file_id", (F.col("member") == F.col("marker")).alias("is_marker"), "member", facets(F.col("value")).alias("_f")) \
+        .select("file_id", "is_marker", "member", value_kind(from_facets("_f")).alias("json_type"))
+    keys = ("is_marker", "member", "json_type")
+    counts = typed.groupBy("file_id", *keys).agg(F.count(F.lit(1)).alias("n"))
+    per_partner = counts.join(feed.files.select("file_id", "partner"), "file_id", "left").groupBy("partner", *keys) \
         .agg(F.sum("n").alias("records"))
-    totals = objects.groupBy("file_id").agg(F.count(F.lit(1)).alias("n")) \
-        .join(files, "file_id", "left").groupBy("partner").agg(F.sum("n").alias("_total"))
-    return per_partner.join(totals, per_partner.partner.eqNullSafe(totals.partner)).select(
-        per_partner.partner, "member", "json_type", F.col("records").cast("bigint").alias("records"),
-        (F.col("records") / F.col("_total")).cast("double").alias("share"),
+    objects = F.max(F.when(F.col("is_marker"), F.col("records"))).over(Window.partitionBy("partner"))
+    return per_partner.withColumn("_objects", objects).filter(~F.col("is_marker")).select(
+        "partner", "member", "json_type", F.col("records").cast("bigint").alias("records"),
+        (F.col("records") / F.col("_objects")).cast("double").alias("share"),
     )
 
 
@@ -173,47 +180,49 @@ def player_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     ).filter(F.col("clubs") >= 2)
 
 
-def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """ISO dates of club foundation dates and player debut dates, keeping bad ones as ''."""
-    feed = Feed.from_tables(spark, tables_dir)
+def _date_members(feed: Feed, club_keys: Sequence[str]) -> DataFrame:
+    """One row per date member of every kept club and of its players, present or not.
 
-    def dated(df: DataFrame, record: str, key: str, pos) -> DataFrame:
-        staged = df.select("line_id", pos.alias("child_position"), facets(member(F.col(record), key)).alias("_f"))
-        x = from_facets("_f")
-        return staged.select(
-            "line_id", "child_position", F.lit(key).alias("field"),
-            F.coalesce(value_kind(x), F.lit("missing")).alias("raw_type"), normalize_date(x).alias("iso"),
-        )
+    Clubs and players come out of the same pass over the parsed lines.
+    """
+    def dated(position: Column, field: str, record: Column) -> Column:
+        return F.struct(position.cast("int").alias("child_position"), F.lit(field).alias("field"), member(record, field).alias("value"))
 
-    clubs = dated(feed.kept, "record", "foundation_date", F.lit(None).cast("int"))
-    players = dated(feed.children, "child", "debut_date", F.col("child_position"))
-    return clubs.unionByName(players)
+    children = F.transform(list_elements(member(F.col("record"), "players")),
+                           lambda child, i: F.when(is_object(child), dated(i, "debut_date", child)))
+    clubs = F.array(*[dated(F.lit(None), key, F.col("record")) for key in club_keys])
+    found = F.concat(clubs, F.coalesce(F.filter(children, lambda x: x.isNotNull()), F.filter(clubs, lambda x: F.lit(False))))
+    rows = feed.kept.select("line_id", F.explode(found).alias("_d"))
+    return rows.select("line_id", "_d.child_position", "_d.field", facets(F.col("_d.value")).alias("_f"))
+
+
+def normalize_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """ISO dates of club foundation dates and player debut dates, keeping bad ones as ''."""
+    x = from_facets("_f")
+    return _date_members(Feed.from_tables(spark, tables_dir), ["foundation_date"]).select(
+        "line_id", "child_position", "field",
+        F.coalesce(value_kind(x), F.lit("missing")).alias("raw_type"), normalize_date(x).alias("iso"),
+    )
 
 
 def date_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many club and player dates parse, per date member, mapped or not."""
-    feed = Feed.from_tables(spark, tables_dir)
-
-    def quality(df: DataFrame, record: str, key: str, used: bool) -> DataFrame:
-        staged = df.select(facets(member(F.col(record), key)).alias("_f"))
-        x = from_facets("_f")
-        kind = value_kind(x)
-        return staged.agg(
-            F.count_if(kind.isNotNull() & (kind != "null")).alias("present"),
-            F.count_if(kind == "string").alias("strings"),
-            F.count_if(normalize_date(x) != "").alias("parsed"),
-        ).select(
-            F.lit(key).alias("member"), "present", "strings", "parsed",
-            (F.col("strings") - F.col("parsed")).alias("refused"), F.lit(used).alias("used_by_mapping"),
-        )
-
-    parts = [quality(feed.kept, "record", k, k == "foundation_date")
-             for k in ("foundation_date", "founding_date", "fundacao")]
-    parts.append(quality(feed.children, "child", "debut_date", True))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    club_keys = ["foundation_date", "founding_date", "fundacao"]
+    x = from_facets("_f")
+    kind = value_kind(x)
+    counts = _date_members(Feed.from_tables(spark, tables_dir), club_keys).groupBy("field").agg(
+        F.count_if(kind.isNotNull() & (kind != "null")).alias("present"),
+        F.count_if(kind == "string").alias("strings"),
+        F.count_if(normalize_date(x) != "").alias("parsed"),
+    )
+    # Members that never occur are reported too.
+    names = spark.range(1).select(F.explode(F.array(*map(F.lit, [*club_keys, "debut_date"]))).alias("field"))
+    found = {c: F.coalesce(F.col(c), F.lit(0)).cast("bigint") for c in ("present", "strings", "parsed")}
+    return names.join(counts, "field", "left").select(
+        F.col("field").alias("member"), *[column.alias(c) for c, column in found.items()],
+        (found["strings"] - found["parsed"]).alias("refused"),
+        F.col("field").isin("foundation_date", "debut_date").alias("used_by_mapping"),
+    )
 
 
 def join_colors(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -12,11 +12,23 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from feedloom.session import work_dir
 from feedloom.sinks import fs
 
 COMMIT_MARKER = "_COMMITTED"
 
 
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written under the session's checkpoint folder and read back.
+
+    What is read several times is computed once, and work done so far outlives
+    the executors that did it.
+    """
+    path = work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def new_version_name() -> str:
     """Version names sort in commit order: a nanosecond clock, then a random tail."""
     return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"

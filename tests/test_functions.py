@@ -5,7 +5,7 @@ from datetime import date
 
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, to_text, value_kind
+from feedloom.functions.json_values import Value, mark_numbers_sql, to_text, value_kind
 from feedloom.functions.masking import count_cpfs, count_emails, mask_cpf, mask_email
 from feedloom.functions.text import WHITESPACE, strip_ws
 from feedloom.functions.values import display_date, display_list, join_list, normalize_date
@@ -16,7 +16,7 @@ from tests import model
 
 def _json_values(spark, texts):
     df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, j string")
-    return df.select("i", F.try_parse_json("j").alias("v"))
+    return df.select("i", F.expr(f"try_parse_json({mark_numbers_sql('j')})").alias("v"))
 
 
 def _eval(spark, texts, fn):
