@@ -12,11 +12,12 @@ range's last row across to the next through small tables with a row per range.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import member
+from feedloom.functions.json_values import Value, member
 from feedloom.operators.project import explode_objects, project
+from feedloom.operators.rules import normalized_text_sql
 from feedloom.plans.clubs import CLUB_COLUMNS, PLAYER_COLUMNS, PLAYER_SPEC, Feed
 from feedloom.session import work_dir
 from feedloom.sinks.tables import VersionedTable, written
@@ -172,3 +173,26 @@ def club_history(spark: SparkSession, tables_dir: str) -> DataFrame:
         valid_to.alias("valid_to"),
         valid_to.isNull().alias("is_current"),
     )
+
+
+def league_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Clubs, players, mean age and goals per league and state, once the feed is merged.
+
+    Equal player rows count once.  Ages and goals that are not whole numbers
+    are left out of their own figure only.
+    """
+    latest, incoming = versions_with_players(Feed.from_tables(spark, tables_dir))
+    league = F.coalesce(F.expr(normalized_text_sql(Value("''", "'STRING'", "championship"))), F.lit(""))
+    clubs = written(merge_clubs(tables.club_current(spark, tables_dir), latest).select("club_id", league.alias("league"), "state"), "leagues")
+    players = merge_players(tables.player_current(spark, tables_dir), latest, incoming).distinct()
+
+    def number(column: str) -> Column:
+        whole = F.regexp_extract(column, r"^([0-9]{1,9})(?:\.0+)?\z", 1)
+        return F.when(whole != "", whole.cast("bigint"))
+
+    keys = ["league", "state"]
+    per_league = players.join(clubs, "club_id").select(*keys, number("age").alias("age"), number("goals").alias("goals")) \
+        .groupBy(*keys).agg(F.count(F.lit(1)).alias("players"), F.avg("age").alias("mean_age"), F.sum("goals").alias("goals"))
+    return clubs.groupBy(*keys).agg(F.count(F.lit(1)).alias("clubs")).join(per_league, keys, "left").select(
+        *keys, "clubs", F.coalesce("players", F.lit(0)).cast("bigint").alias("players"), "mean_age",
+        F.coalesce("goals", F.lit(0)).cast("bigint").alias("goals"))

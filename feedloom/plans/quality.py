@@ -7,12 +7,17 @@ partial aggregates; only per-group counters cross the shuffle.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from feedloom.functions.json_values import member
 from feedloom.functions.masking import count_cpfs, count_emails, mask_cpf, mask_email
 from feedloom.operators import classify as C
-from feedloom.plans.clubs import Feed
+from feedloom.operators.project import explode_objects, project
+from feedloom.plans.clubs import CLUB_COLUMNS, PLAYER_COLUMNS, PLAYER_SPEC, Feed
+from feedloom.sinks.tables import written
 
 RUN_COUNTERS = ("linhas_lidas", "linhas_vazias", "linhas_json_invalido", "linhas_dlq",
                 "clubes_filtrados", "clubes_escritos", "jogadores_escritos", "erros_processamento")
@@ -188,3 +193,25 @@ def sample_dead_letters(spark: SparkSession, tables_dir: str, per_reason: int =
     return pre.withColumn("_r", F.row_number().over(w)).filter(F.col("_r") <= per_reason).select(
         "line_id", "file_id", "line_no", "reason", "record"
     )
+
+
+def published_pii_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Cells of the published clubs and players that hold e-mail addresses or taxpayer numbers.
+
+    Each cell is shown masked, with the number of replacements.
+    """
+    feed = Feed.from_tables(spark, tables_dir)
+    kept = feed.kept.select("line_id", "record", member(F.col("record"), "players").alias("players"))
+    clubs = written(project(kept, feed.club_spec, keep=("line_id", "players")), "published_clubs")
+    players = project(explode_objects(clubs, F.col("players"), keep=("line_id",)), PLAYER_SPEC, record="child",
+                      keep=("line_id", "child_position"))
+
+    def findings(rows: DataFrame, table: str, position: Column, columns: Sequence[str]) -> DataFrame:
+        cells = F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(c).alias("cell")) for c in columns])
+        found = rows.select("line_id", F.lit(table).alias("table_name"), position.cast("int").alias("child_position"), F.explode(cells).alias("_c"))
+        cell = F.col("_c.cell")
+        return found.select("line_id", "table_name", "child_position", "_c.column_name", count_emails(cell).alias("emails"),
+                            count_cpfs(mask_email(cell)).alias("cpfs"), mask_cpf(mask_email(cell)).alias("masked")).filter("emails + cpfs > 0")
+
+    return findings(clubs, "clubs", F.lit(None), CLUB_COLUMNS).unionByName(
+        findings(players, "players", F.col("child_position"), PLAYER_COLUMNS[1:]))

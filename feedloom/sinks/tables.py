@@ -7,7 +7,6 @@ a reader sees is replaced all at once or not at all.
 
 from __future__ import annotations
 
-import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,9 +28,10 @@ def written(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def new_version_name() -> str:
-    """Version names sort in commit order: a nanosecond clock, then a random tail."""
-    return f"v{time.time_ns():020d}-{uuid.uuid4().hex[:8]}"
+def new_version_name(spark: SparkSession, root: str) -> str:
+    """The name of the version after the last one under ``root``; names sort in that order."""
+    last = max((int(d[1:13]) for d in fs.list_dirs(spark, root)), default=0)
+    return f"v{last + 1:012d}-{uuid.uuid4().hex[:8]}"
 
 
 def committed_versions(spark: SparkSession, root: str) -> list[str]:
@@ -51,7 +51,7 @@ class VersionedTable:
 
     def commit(self, df: DataFrame) -> str:
         """Write ``df`` as the next version; visible only once fully written."""
-        path = f"{self.root}/{new_version_name()}"
+        path = f"{self.root}/{new_version_name(self.spark, self.root)}"
         try:
             df.write.mode("errorifexists").parquet(f"{path}/data")
             fs.touch(self.spark, f"{path}/{COMMIT_MARKER}")
