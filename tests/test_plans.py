@@ -17,7 +17,8 @@ def folder(data_dir):
 
 
 @pytest.mark.parametrize("plan", [records.clubs_table, records.players_table, quality.dead_letters,
-                                  quality.run_stats, lines.classify_lines])
+                                  quality.run_stats, lines.classify_lines, records.date_quality,
+                                  records.normalize_dates, records.field_profile])
 def test_one_parse_and_no_python(spark, folder, plan):
     text = _plan(plan(spark, folder))
     assert len(re.findall(r"parseJson|try_parse_json|ParseJson", text, re.IGNORECASE)) == 1, text[:2000]
