@@ -4,8 +4,8 @@ In byte-pair encoding the tokens of a prefix are the tokens of a shorter
 prefix plus one last token, and that last token is the only one that stays
 apart from its left neighbour when the two are encoded together.  So the count
 of each prefix follows from a shorter one, without encoding any prefix again.
-Tokens never cross from a non-space to a space, hence a text is cut into runs
-of spaces plus the word behind them; the counts inside each distinct run are
+Tokens never cross from a non-space to a space, nor from a word to a full stop,
+hence a text is cut there, spaces going with the word behind them; the counts inside each distinct run are
 worked out once per worker process and added up.
 
 From the stored counts any question about budgets is a lookup: the tokens of
@@ -19,7 +19,6 @@ import re
 from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -33,10 +32,12 @@ from feedloom.sources.tables import read_table
 
 # Unicode white space, as the split pattern's \s means it.
 SPACE = "\t-\r \x85\xa0  -     　"
-UNIT = re.compile(f"[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
+# A plain word, apart from punctuation that no token joins to it, or anything between spaces.
+UNIT = re.compile(rf" [^\W\d_]++(?=[{SPACE}.,!?]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEADING_SPACE = re.compile(f"[{SPACE}]*")
 PIECE = regex.compile(SPLIT.replace(r"[^\s", f"[^{SPACE}").replace(r"\s", f"[{SPACE}]").replace(r"\S", f"[^{SPACE}]"))
 CACHED_UNITS = 600_000
+CACHED_PAIRS = 1_000_000
 CHARS_AT_ONCE = 4_000_000
 
 
@@ -45,72 +46,82 @@ class PrefixCounter:
 
     def __init__(self, path: str):
         self.encoder, self.ranks, self.special = load(path)
-        self.longest = max(map(len, self.ranks))
         self.marks = re.compile("|".join(map(re.escape, sorted(self.special, key=len, reverse=True))) or "(?!)")
-        self.apart: dict[tuple[bytes, bytes], bool] = {}
         self.units: dict[str, bytes] = {}
+        self._forget_pairs()
 
-    def _stay_apart(self, pair: tuple[bytes, bytes]) -> bool:
+    def _forget_pairs(self) -> None:
+        """Every beginning of a token; whole tokens map their left neighbours to whether the two stay apart."""
+        self.pairs = 0
+        self.beginnings: dict[bytes, dict[bytes, bool] | None] = {t[:n]: None for t in self.ranks for n in range(1, len(t))}
+        self.beginnings.update((t, {}) for t in self.ranks)
+
+    def _stay_apart(self, left: bytes, token: bytes) -> bool:
         """Whether two neighbouring tokens are what encoding their bytes gives."""
-        if len(self.apart) > CACHED_UNITS:
-            self.apart.clear()
-        expected = [self.ranks[t] for t in pair if t]
-        self.apart[pair] = known = self.encoder._encode_single_piece(pair[0] + pair[1]) == expected
+        self.pairs += 1
+        expected = [self.ranks[left], self.ranks[token]] if left else [self.ranks[token]]
+        self.beginnings[token][left] = known = self.encoder._encode_single_piece(left + token) == expected
         return known
 
-    def _pieces(self, pieces: set[str]) -> dict[str, list[int]]:
-        """Token counts at each character end of pieces that the pattern does not split.
+    def _pieces(self, pieces: set[str]) -> dict[str, bytes]:
+        """Token counts at each character end of pieces that the pattern does not split, as 32-bit integers.
 
         In sorted order neighbours share their first bytes, whose counts carry over.
         """
-        found, ranks, apart = {}, self.ranks, self.apart
-        before, last, counts = b"", [b""], [0]
+        if self.pairs > CACHED_PAIRS:
+            self._forget_pairs()
+        found, beginnings = {}, self.beginnings
+        # Per prefix: its last token, its count, and where the longest beginning of a token that ends it starts.
+        before, last, counts, firsts = b"", [b""], [0], [0]
         for data, piece in sorted((p.encode(), p) for p in pieces):
             same, most = 0, min(len(before), len(data))
             while same < most and before[same] == data[same]:
                 same += 1
-            del last[same + 1:], counts[same + 1:]
-            before = data
+            del last[same + 1:], counts[same + 1:], firsts[same + 1:]
+            before, first = data, firsts[same]
             for end in range(same + 1, len(data) + 1):
-                for start in range(end - self.longest if end > self.longest else 0, end):
-                    token = data[start:end]
-                    if token in ranks:
-                        known = apart.get(pair := (last[start], token))
-                        if known or known is None and self._stay_apart(pair):
-                            last.append(token)
-                            counts.append(counts[start] + 1)
+                while (token := data[first:end]) not in beginnings:
+                    first += 1
+                firsts.append(first)
+                start = first
+                while True:
+                    lefts = beginnings.get(token)
+                    if lefts is not None:
+                        apart = lefts.get(last[start])
+                        if apart or apart is None and self._stay_apart(last[start], token):
                             break
-            if len(data) == len(piece):
-                own = counts[1:]
-            else:
-                own = [counts[end] for end in accumulate(len(c.encode()) for c in piece)]
+                    start += 1
+                    token = data[start:end]
+                last.append(token)
+                counts.append(counts[start] + 1)
+            own = counts[1:]
+            if len(data) > len(piece):  # a character ends where no continuation byte follows
+                own = [n for n, following in zip(own, data[1:] + b" ") if not 128 <= following < 192]
             if len(piece) == 3 and piece[0] == "'" and piece[1:].isalpha():
                 own[1] = 2  # a cut contraction is an apostrophe and a letter
-            found[piece] = own
+            found[piece] = array("I", own).tobytes()
         return found
 
     def _learn(self, units: set[str]) -> dict[str, bytes]:
         """Counts inside runs of spaces with the word behind them, as 32-bit integers."""
+        words = {unit for unit in units if unit[0] == " " and unit[1:].isalpha()}
         split = {}
-        for unit in units:
-            if unit[0] == " " and unit[1:].isalpha():
-                split[unit] = (1, [unit])  # by far the most common case
-                continue
+        for unit in units - words:
             spaces = LEADING_SPACE.match(unit).end()
             # The last space belongs to the word, or stands alone before it.
             behind = PIECE.findall(unit[max(0, spaces - 1):]) if spaces < len(unit) else []
             split[unit] = (spaces, behind)
-        pieces = self._pieces({p for _, behind in split.values() for p in behind}
+        pieces = self._pieces(words | {p for _, behind in split.values() for p in behind}
                               | {unit[:spaces] for unit, (spaces, _) in split.items() if spaces})
-        learnt = {}
+        learnt = {word: pieces[word] for word in words}
         for unit, (spaces, behind) in split.items():
-            counts = pieces[unit[:spaces]] if spaces else []
+            counts = array("I", pieces[unit[:spaces]] if spaces else b"")
             done = counts[spaces - 2] if spaces > 1 and behind else 0
-            inner: list[int] = []
+            inner = array("I")
             for piece in behind:
-                inner += [done + n for n in pieces[piece]] if done else pieces[piece]
+                inner.extend([done + n for n in array("I", pieces[piece])])
                 done = inner[-1]
-            learnt[unit] = array("I", counts + inner[spaces > 0:]).tobytes()
+            learnt[unit] = (counts + inner[spaces > 0:]).tobytes()
         return learnt
 
     def _plain(self, texts: list[str]) -> list[np.ndarray]:
