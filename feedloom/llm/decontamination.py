@@ -1,17 +1,15 @@
-"""Benchmark decontamination by latent semantic retrieval.
-
-Texts are read as passages of words weighted by TF-IDF, words being hashed
-into a fixed number of terms.  A randomised SVD over all passages gives a
-latent space: every task multiplies its passages with a random matrix and back
-(A'A times omega), Spark adds up the small products, and the Nystroem formula
-turns their sum into singular vectors.
-
-In that space, windows of the texts are compared with windows of the benchmark
-items by cosine.  Text windows start at every sixth word and item windows at
-the first six words, so one pair lines up wherever an item was copied to.
-Candidates are verified word by word: an item counts as leaked when most of
-its words occur in order (longest common subsequence), or a good part of them
-together with its answer, which is how a paraphrase looks.
+"""Benchmark decontamination: documents that hold copied or reworded benchmark items.
+
+An item counts as leaked when most of its words occur in order in a passage of
+about its length (longest common subsequence), or a good part of them together
+with its answer, which is how a paraphrase looks.
+
+Passages are retrieved by rare words.  If seven in ten words of an item have to
+occur, at most three in ten can be missing, so one word more than that always
+holds a word of the leak, whichever part of the item was dropped or reworded.
+The rarest words are taken, because they lead to the fewest passages; an answer
+is retrieved by its rarest word.  How rare a word is in the texts decides only
+how long the search takes, not what it finds.
 """
 
 from __future__ import annotations
@@ -27,19 +25,13 @@ from pyspark.sql import functions as F
 from feedloom.llm.shared import drop_ids, stored, words
 from feedloom.sources.tables import read_table
 
-TERMS = 8192
-RANK, EXTRA = 32, 8
-PASSAGE = 32  # words in a passage of the TF-IDF matrix
-WINDOW, STRIDE = 10, 6
-SHORTEST_RETRIEVED = WINDOW + STRIDE - 1  # shorter items are searched verbatim
+BINS = 1 << 16  # words are counted by the low bits of their hash
+SHORTEST_REWORDED = 15  # shorter items are searched verbatim
 SHORTEST_ITEM = 5  # items of fewer words would match everyday phrases
-COSINE = 0.9
-SHARED_WORDS = 5  # of a candidate's window
 COPIED, PARAPHRASED = 0.7, 0.5  # share of an item's words found in order
 ANSWER_WORDS = 5
 ITEMS_AT_ONCE = 20_000
 WORDS_AT_ONCE = 500_000
-SCORES_AT_ONCE = 200_000  # few enough to stay in a core's cache
 
 
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
@@ -56,88 +48,21 @@ def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.
             a = b
 
 
-def _passages(sizes: np.ndarray) -> np.ndarray:
-    """The number of the passage in which each word lies; none spans two documents."""
-    starts = np.cumsum(sizes) - sizes
-    return np.cumsum((np.arange(sizes.sum()) - np.repeat(starts, sizes)) % PASSAGE == 0) - 1
+def word_counts(texts: DataFrame) -> np.ndarray:
+    """How many words of ``texts`` fall into each bin."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(BINS, np.int64)
+        for _, flat, _ in _slices(batches):
+            total += np.bincount(flat & (BINS - 1), minlength=BINS)
+        bins = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(bins), pa.array(total[bins])], ["bin", "n"])
 
-
-def _grid(values: np.ndarray, passages: np.ndarray, filler: int) -> np.ndarray:
-    """``values`` with a row per passage, short rows ending in ``filler``."""
-    starts = np.flatnonzero(np.diff(passages, prepend=-1))
-    out = np.full((len(starts), PASSAGE), filler, np.int32)
-    out[passages, np.arange(len(values)) - starts[passages]] = values
-    return out
-
-
-def _passage_sums(rows: np.ndarray, chosen: np.ndarray, passages: np.ndarray) -> np.ndarray:
-    """The sum of ``rows[chosen]`` over each passage."""
-    grid = _grid(chosen, passages, len(rows))
-    rows = np.vstack([rows, np.zeros_like(rows[:1])])
-    out = rows.take(grid[:, 0], 0)
-    for place in range(1, PASSAGE):
-        out += rows.take(grid[:, place], 0)
-    return out
-
-
-def _summed(texts: DataFrame, columns: int, add: Callable[[np.ndarray, np.ndarray, np.ndarray], None]) -> np.ndarray:
-    """The sum over all texts of a matrix with a row per term, to which ``add`` adds a slice of texts."""
-    def partial(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros((TERMS, columns))
-        for _, flat, sizes in _slices(batches):
-            if len(flat):
-                add(total, flat & (TERMS - 1), _passages(sizes))
-        yield pa.RecordBatch.from_arrays([pa.array(np.arange(TERMS)), *map(pa.array, np.ascontiguousarray(total.T))], names)
-
-    names = ["term", *(f"c{i}" for i in range(columns))]
-    rows = texts.mapInArrow(partial, ", ".join(["term long", *(f"{c} double" for c in names[1:])]))
-    rows = rows.groupBy("term").agg(*[F.sum(c) for c in names[1:]]).collect()
-    out = np.zeros((TERMS, columns))
-    for row in rows:
-        out[row[0]] = row[1:]
+    out = np.zeros(BINS, np.int64)
+    for row in texts.mapInArrow(count, "bin long, n long").groupBy("bin").agg(F.sum("n")).collect():
+        out[row[0]] = row[1]
     return out
 
 
-def latent_space(texts: DataFrame) -> np.ndarray:
-    """The latent vector of each term, from a randomised SVD over all passages of ``texts``.
-
-    Every latent dimension is scaled to the same variance.
-    """
-    def count(total: np.ndarray, terms: np.ndarray, passages: np.ndarray) -> None:
-        grid = np.sort(_grid(terms, passages, TERMS).astype(np.int16), axis=1)
-        new = np.diff(grid, axis=1, prepend=-1) != 0
-        total[:, 0] += np.bincount(grid[new], minlength=TERMS + 1)[:TERMS]
-        total[0, 1] += passages[-1] + 1
-
-    counts = _summed(texts, 2, count)
-    weights = np.log((counts[0, 1] + 1) / (counts[:, 0] + 1))
-    omega = np.random.default_rng(0).normal(size=(TERMS, RANK + EXTRA))
-    weighted = (weights[:, None] * omega).astype(np.float32)
-
-    def multiply(total: np.ndarray, terms: np.ndarray, passages: np.ndarray) -> None:
-        products = _passage_sums(weighted, terms, passages)
-        order = np.argsort(terms.astype(np.int16), kind="stable")
-        # The passages of each term are added up the same way, in groups that no two terms share.
-        groups = _passages(np.bincount(terms, minlength=TERMS))
-        owners = terms[order][np.flatnonzero(np.diff(groups, prepend=-1))]
-        np.add.at(total, owners, _passage_sums(products, passages[order], groups))
-
-    product = weights[:, None] * _summed(texts, RANK + EXTRA, multiply)
-    core = omega.T @ product
-    core = (core + core.T) / 2 + np.eye(len(core)) * (1e-9 * np.trace(core) + 1e-12)
-    u, values, _ = np.linalg.svd(np.linalg.solve(np.linalg.cholesky(core), product.T).T, full_matrices=False)
-    return (weights[:, None] * u[:, :RANK] / np.maximum(values[:RANK], 1e-9)).astype(np.float32)
-
-
-def _window_vectors(space: np.ndarray, flat: np.ndarray, at: np.ndarray) -> np.ndarray:
-    """Unit vectors of the windows that start at ``at``."""
-    terms = flat & (TERMS - 1)
-    out = space.take(terms[at], 0)
-    for place in range(1, WINDOW):
-        out += space.take(terms[at + place], 0)
-    return out / (np.linalg.norm(out, axis=1, keepdims=True) + 1e-12)
-
-
 def common_in_order(item: list[int], text: list[int]) -> int:
     """Length of the longest common subsequence, with one bit per word of ``item``."""
     places: dict[int, int] = {}
@@ -156,62 +81,54 @@ def leaked_share(item: list[int], text: list[int]) -> float:
 
     The answer is the end of the item.
     """
+    present = set(text)
+    if sum(map(present.__contains__, item)) / len(item) < PARAPHRASED:
+        return 0.0
     share = common_in_order(item, text) / len(item)
     answer = item[-ANSWER_WORDS:]
     answered = any(text[i:i + len(answer)] == answer for i in range(len(text) - len(answer) + 1))
     return share if share >= COPIED or share >= PARAPHRASED and answered else 0.0
 
 
-def _search(items: list[tuple[int, list[int]]], space: np.ndarray) -> Callable:
+def _anchors(item: list[int], counts: np.ndarray) -> set[int]:
+    """Places in the item of which every leak keeps at least one."""
+    rarest = np.argsort(counts[np.array(item) & (BINS - 1)], kind="stable").tolist()
+    if len(item) < SHORTEST_REWORDED:
+        return {rarest[0]}
+    missing = max(n for n in range(len(item)) if (len(item) - n) / len(item) >= COPIED)
+    return {*rarest[:missing + 1], next(i for i in rarest if i >= len(item) - ANSWER_WORDS)}
+
+
+def _search(items: list[tuple[int, list[int]]], counts: np.ndarray) -> Callable:
     """A task that finds ``items`` in texts."""
-    long = [(i, w) for i, w in items if len(w) >= SHORTEST_RETRIEVED]
-    short: dict[int, dict[tuple, list[int]]] = {}
-    for i, w in items:
-        if SHORTEST_ITEM <= len(w) < SHORTEST_RETRIEVED:
-            short.setdefault(len(w), {}).setdefault(tuple(w), []).append(i)
-    heads = np.array([w[:SHORTEST_RETRIEVED] for _, w in long], np.int32).reshape(-1, SHORTEST_RETRIEVED)
-    offsets = (np.arange(len(long))[:, None] * SHORTEST_RETRIEVED + np.arange(STRIDE)).ravel()
-    if len(long):
-        targets = _window_vectors(space, heads.ravel(), offsets).T.copy()
-        target_words = heads.ravel()[offsets[:, None] + np.arange(WINDOW)]
-
-    def candidates(flat: np.ndarray, at: np.ndarray) -> Iterator[tuple[int, int]]:
-        """(position, target) of windows that are close in latent space and share words."""
-        vectors = _window_vectors(space, flat, at)
-        step = max(1, SCORES_AT_ONCE // targets.shape[1])
-        for a in range(0, len(at), step):
-            scores = vectors[a:a + step] @ targets
-            rows = np.flatnonzero(scores.max(1) > COSINE)
-            near, target = np.nonzero(scores[rows] > COSINE)
-            own = flat[at[a + rows[near]][:, None] + np.arange(WINDOW)]
-            shared = np.zeros(len(own), np.int64)
-            for k in range(WINDOW):
-                shared += (own == target_words[target, k][:, None]).any(1)
-            good = shared >= SHARED_WORDS
-            yield from zip(at[a + rows[near[good]]].tolist(), target[good].tolist())
+    anchors: dict[int, list[tuple[int, int]]] = {}
+    for number, (_, item) in enumerate(items):
+        for i in _anchors(item, counts):
+            anchors.setdefault(item[i], []).append((number, i))
+    anchored = np.zeros(BINS, bool)
+    anchored[np.fromiter(anchors, np.int64) & (BINS - 1)] = True
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for ids, flat, sizes in _slices(batches):
             found: dict[tuple[int, int], float] = {}
+            seen: set[tuple[int, int, int]] = set()
             ends = np.cumsum(sizes)
-            starts = ends - sizes
-            numbers = np.maximum(0, (sizes - WINDOW) // STRIDE + 1)
-            at = np.repeat(starts - STRIDE * (np.cumsum(numbers) - numbers), numbers) + STRIDE * np.arange(numbers.sum())
-            for place, target in candidates(flat, at) if len(long) and len(at) else ():
-                n, offset = divmod(target, STRIDE)
-                item_id, item = long[n]
-                doc = int(np.searchsorted(ends, place, "right"))
-                begin = place - offset - ANSWER_WORDS
-                text = flat[max(starts[doc], begin):min(ends[doc], begin + len(item) * 5 // 4 + 2 * ANSWER_WORDS)].tolist()
-                if (share := leaked_share(item, text)) > found.get((doc, item_id), 0):
-                    found[doc, item_id] = share
-            for length, known in short.items():
-                firsts = np.fromiter({w[0] for w in known}, np.int32)
-                for place in np.flatnonzero(np.isin(flat, firsts)).tolist():
-                    doc = int(np.searchsorted(ends, place, "right"))
-                    if place + length <= ends[doc]:
-                        for item_id in known.get(tuple(flat[place:place + length].tolist()), ()):
-                            found[doc, item_id] = 1.0
+            places = np.flatnonzero(anchored[flat & (BINS - 1)])
+            docs = np.searchsorted(ends, places, "right")
+            for place, word, doc, end, size in zip(*(x.tolist() for x in (places, flat[places], docs, ends[docs], sizes[docs]))):
+                for number, i in anchors.get(word, ()):
+                    item_id, item = items[number]
+                    begin = place - i  # of the item, if nothing was inserted or left out
+                    if found.get((doc, item_id)) == 1.0 or (doc, number, begin) in seen:
+                        continue
+                    seen.add((doc, number, begin))
+                    if len(item) < SHORTEST_REWORDED:
+                        share = float(begin >= end - size and flat[begin:min(end, begin + len(item))].tolist() == item)
+                    else:
+                        room = len(item) // 4 + ANSWER_WORDS  # for inserted words
+                        share = leaked_share(item, flat[max(end - size, begin - room):min(end, begin + len(item) + room)].tolist())
+                    if share > found.get((doc, item_id), 0):
+                        found[doc, item_id] = share
             yield pa.RecordBatch.from_arrays(
                 [pa.array([None if ids[d] != ids[d] else int(ids[d]) for d, _ in found], pa.int64()),
                  pa.array([i for _, i in found], pa.int64()), pa.array(list(found.values()), pa.float64())],
@@ -232,13 +149,13 @@ def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
         return table.select(key, F.transform(words(F.col("text")), lambda w: F.hash(w)).alias("words"))
 
     texts = stored(hashed(docs, "doc_id"), "words")
-    space = latent_space(texts)
-    items = hashed(benchmark.where("item_id is not null"), "item_id")
+    counts = word_counts(texts)
+    items = hashed(benchmark.where("item_id is not null"), "item_id").where(F.size("words") >= SHORTEST_ITEM)
     blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):
         part = items.where(F.pmod(F.xxhash64("item_id", "words"), F.lit(blocks)) == block)
-        leaks = texts.mapInArrow(_search([(r.item_id, r.words) for r in part.collect()], space),
+        leaks = texts.mapInArrow(_search([(r.item_id, r.words) for r in part.collect()], counts),
                                  "doc_id long, item_id long, share double")
         found = leaks if found is None else found.unionByName(leaks)
     return found.groupBy("doc_id", "item_id").agg(F.max("share").alias("share"))

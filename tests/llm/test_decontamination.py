@@ -49,3 +49,32 @@ def test_leaks_are_found_and_clean_texts_left(spark):
     assert {r.doc_id for r in kept.collect()} == set(docs) - {d for d, _ in expected} and kept.columns == table.columns
     assert leaked_items(table.limit(0), bench).count() == 0
     assert leaked_items(table, bench.limit(0)).count() == 0
+
+
+def test_reworded_items_are_found_whichever_part_was_kept(spark):
+    rng = random.Random(5)
+
+    def text(n):
+        return ["".join(rng.choice("abcdefghij") for _ in range(4)) for _ in range(n)]
+
+    def without(item, places):
+        return [w for i, w in enumerate(item) if i not in places]
+
+    def reworded(item, places):
+        return [text(1)[0] if i in places else w for i, w in enumerate(item)]
+
+    items = {i: text(n) for i, n in enumerate([15, 16, 20, 33, 47, 60, 200])}
+    docs, expected = [], set()
+    for i, item in items.items():
+        n = len(item)
+        lost = n * 3 // 10
+        copies = [without(item, range(lost)), reworded(item, range(lost)), reworded(item, range(n - lost, n)),
+                  reworded(item, range(0, n, 4)), *(reworded(item, rng.sample(range(n), lost)) for _ in range(20)),
+                  reworded(item, rng.sample(range(n - 5), n // 2))]  # the last keeps the answer
+        for copy in copies:
+            expected.add((len(docs), i))
+            docs.append(text(rng.randint(0, 90)) + copy + text(rng.randint(0, 90)))
+        docs.append(text(30) + reworded(item, range(0, n, 2)) + text(30))  # too little is left
+    table = spark.createDataFrame([(d, " ".join(t)) for d, t in enumerate(docs)], "doc_id long, text string")
+    bench = spark.createDataFrame([(i, " ".join(t)) for i, t in items.items()], "item_id long, text string")
+    assert {(r.doc_id, r.item_id) for r in leaked_items(table, bench).collect()} == expected
