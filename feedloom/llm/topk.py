@@ -8,8 +8,8 @@ and a cell's size does not depend on the size of the tables.
 Inside a cell vectors lie dimension by dimension.  Scores grow one block of
 dimensions at a time; what the remaining dimensions can still add is at most
 the product of the remaining lengths (Cauchy-Schwarz).  Candidates whose best
-possible score is below the k-th best certain score are dropped, and the
-survivors are compacted before the next block.
+possible score is below the k-th best certain score of distinct ids are dropped,
+and the survivors are compacted before the next block.
 """
 
 from __future__ import annotations
@@ -50,6 +50,7 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
         return [np.sqrt((m[a:].astype(float) ** 2).sum(0)) * (1 + 1e-9) for a in cuts[1:]]
 
     left, own = rest(vectors), rest(queries.T)
+    repeated = bool((ids[1:] == ids[:-1]).any())
     for q, (query, query_id) in enumerate(zip(queries, query_ids)):
         alive = np.flatnonzero(ids != query_id)
         scores = np.zeros(len(alive), vectors.dtype)
@@ -57,9 +58,12 @@ def search(queries: np.ndarray, query_ids: np.ndarray, vectors: np.ndarray, ids:
             scores = scores + query[a:e] @ (vectors[a:e, alive] if len(alive) < len(ids) else vectors[a:e])
             if len(alive) > k and e < dims:
                 slack = own[b][q] * left[b][alive] + 1
-                certain = np.partition(scores - slack, len(alive) - k)[len(alive) - k]
-                keep = scores + slack >= certain
-                alive, scores = alive[keep], scores[keep]
+                certain = scores - slack
+                if repeated:
+                    certain = np.maximum.reduceat(certain, np.unique(ids[alive], return_index=True)[1])
+                if len(certain) > k:
+                    keep = scores + slack >= np.partition(certain, len(certain) - k)[len(certain) - k]
+                    alive, scores = alive[keep], scores[keep]
         best = np.lexsort((ids[alive], -scores))
         # Of a repeated id only the best score counts.
         best = best[np.sort(np.unique(ids[alive[best]], return_index=True)[1])][:k]

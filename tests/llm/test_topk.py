@@ -30,3 +30,14 @@ def test_equals_all_pairs(spark, monkeypatch):
     assert sorted(tuple(r) for r in topk.top_k(df, df, 10).collect()) == _plain(rows, 10)
     assert sorted(tuple(r) for r in topk.top_k(df.union(df), df.union(df), 4).collect()) == _plain(rows, 4)
     assert topk.top_k(df.limit(0), df, 10).count() == 0
+
+
+def test_an_id_repeated_more_than_k_times_takes_one_place(spark):
+    rng = random.Random(8)
+    rows = [(i, [rng.gauss(0, 1) for _ in range(64)]) for i in range(100)]
+    rows.append((100, [2 * x for x in rows[0][1]]))  # the nearest to the first
+    repeated = rows + [rows[100]] * 30 + [(100, [x / 2 for x in rows[0][1]])] * 5
+    one, many = (spark.createDataFrame(r, "vec_id long, vector array<double>").select(
+        "vec_id", topk.quantized(F.col("vector")).alias("vector")) for r in (rows[:100], repeated))
+    expected = [r for r in _plain(rows, 10) if r[0] < 100]
+    assert sorted(tuple(r) for r in topk.top_k(one, many, 10).collect()) == expected
