@@ -26,8 +26,7 @@ from feedloom.llm.shared import drop_ids, stored, words
 from feedloom.sources.tables import read_table
 
 BINS = 1 << 16  # words are counted by the low bits of their hash
-SHORTEST_REWORDED = 15  # shorter items are searched verbatim
-SHORTEST_ITEM = 5  # items of fewer words would match everyday phrases
+SHORTEST_REWORDED = 5  # shorter items are searched verbatim
 COPIED, PARAPHRASED = 0.7, 0.5  # share of an item's words found in order
 ANSWER_WORDS = 5
 ITEMS_AT_ONCE = 20_000
@@ -125,7 +124,7 @@ def _search(items: list[tuple[int, list[int]]], counts: np.ndarray) -> Callable:
                     if len(item) < SHORTEST_REWORDED:
                         share = float(begin >= end - size and flat[begin:min(end, begin + len(item))].tolist() == item)
                     else:
-                        room = len(item) // 4 + ANSWER_WORDS  # for inserted words
+                        room = len(item) // 4 + min(ANSWER_WORDS, len(item) // 3)  # for inserted words
                         share = leaked_share(item, flat[max(end - size, begin - room):min(end, begin + len(item) + room)].tolist())
                     if share > found.get((doc, item_id), 0):
                         found[doc, item_id] = share
@@ -140,17 +139,17 @@ def _search(items: list[tuple[int, list[int]]], counts: np.ndarray) -> Callable:
 def leaked_items(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """``doc_id``, ``item_id`` and ``share``, how much of the item the document holds, for each leak.
 
-    Case, punctuation and spacing do not count.  Items with fewer than 15 words
-    are found verbatim, those with fewer than 5, null and empty ones never.
-    Equal items are each reported.  Of rows that repeat a ``doc_id`` the largest
-    share counts.  Items are searched in blocks of bounded size.
+    Case, punctuation and spacing do not count.  Items with fewer than 5 words
+    are found verbatim, null and empty ones never.  Equal items are each reported.
+    Of rows that repeat a ``doc_id`` the largest share counts.  Items are searched
+    in blocks of bounded size.
     """
     def hashed(table: DataFrame, key: str) -> DataFrame:
         return table.select(key, F.transform(words(F.col("text")), lambda w: F.hash(w)).alias("words"))
 
     texts = stored(hashed(docs, "doc_id"), "words")
     counts = word_counts(texts)
-    items = hashed(benchmark.where("item_id is not null"), "item_id").where(F.size("words") >= SHORTEST_ITEM)
+    items = hashed(benchmark.where("item_id is not null"), "item_id").where(F.size("words") > 0)
     blocks = max(1, math.ceil(items.count() / ITEMS_AT_ONCE))
     found = None
     for block in range(blocks):

@@ -40,6 +40,8 @@ def test_leaks_are_found_and_clean_texts_left(spark):
             at = rng.randint(0, len(body))
             body = body[:at] + copy + body[at:]
             expected.add((d, item))
+        if ("the", "of") in zip(body, body[1:]):
+            expected.add((d, 21))
         docs[d] = " ".join(body).upper() if d % 3 else "### ".join(body)
     docs |= {500: None, 501: "", 502: "word " * 20_000}
     table = spark.createDataFrame([(i, t, "s") for i, t in docs.items()], "doc_id long, text string, share string")
@@ -63,14 +65,14 @@ def test_reworded_items_are_found_whichever_part_was_kept(spark):
     def reworded(item, places):
         return [text(1)[0] if i in places else w for i, w in enumerate(item)]
 
-    items = {i: text(n) for i, n in enumerate([15, 16, 20, 33, 47, 60, 200])}
+    items = {i: text(n) for i, n in enumerate([5, 6, 8, 11, 14, 15, 16, 20, 33, 47, 60, 200])}
     docs, expected = [], set()
     for i, item in items.items():
         n = len(item)
         lost = n * 3 // 10
         copies = [without(item, range(lost)), reworded(item, range(lost)), reworded(item, range(n - lost, n)),
-                  reworded(item, range(0, n, 4)), *(reworded(item, rng.sample(range(n), lost)) for _ in range(20)),
-                  reworded(item, rng.sample(range(n - 5), n // 2))]  # the last keeps the answer
+                  reworded(item, range(0, n, 4)[:lost]), *(reworded(item, rng.sample(range(n), lost)) for _ in range(20)),
+                  reworded(item, rng.sample(range(n - 5), min(n - 5, n // 2)))]  # the last keeps the answer
         for copy in copies:
             expected.add((len(docs), i))
             docs.append(text(rng.randint(0, 90)) + copy + text(rng.randint(0, 90)))
