@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import connected_components
-from feedloom.llm.shared import drop_ids, stored, word_hashes
+from feedloom.llm.shared import stored, word_hashes
 from feedloom.sources.tables import read_table
 
 SHINGLE = 5
@@ -203,5 +203,12 @@ def document_classes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame) -> DataFrame:
-    """One document of each class, that with the smallest id, and all rows without an id."""
-    return drop_ids(docs, near_duplicate_classes(docs).where("doc_id != class_id"))
+    """One row of each class, that with the smallest id.
+
+    Rows that repeat an id or have none are compared by their texts like all others.
+    """
+    rows = stored(docs.select(F.monotonically_increasing_id().alias("row"), F.struct("*").alias("doc")), "numbered-documents")
+    classes = near_duplicate_classes(rows.select(F.col("row").alias("doc_id"), "doc.text")).select(F.col("doc_id").alias("row"), "class_id")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "row"))["row"].alias("row")
+    kept = classes.join(rows.select("row", "doc.doc_id"), "row").groupBy("class_id").agg(first)
+    return rows.join(kept, "row", "left_semi").select("doc.*")
