@@ -6,9 +6,10 @@ up, and end with the total length.  Reading groups the segments by the record
 they continue, puts them in order, checks the total, and takes the framing off.
 
 Archives are written and read with Spark's text source: every record starts
-with the version line, which therefore separates records, and files of any
-size are read in splits.  The writer never lets that line occur inside a
-payload: it ends a chunk in the middle of it.
+with the version line, which therefore separates records.  The writer never
+lets the version occur in a payload, where it ends a chunk in the middle of it,
+nor at the end of a header.  Compressed files cannot be split, so each holds a
+bounded number of records.
 """
 
 from __future__ import annotations
@@ -23,19 +24,19 @@ from pyspark.sql import functions as F
 from feedloom.session import work_dir
 from feedloom.sources.tables import read_table
 
-VERSION = b"WARC/1.1\r\n"
+VERSION = b"WARC/1.1"
 REVISIT_BYTES = 100  # smaller payloads are cheaper to keep than to refer to
 CHUNK_BYTES = 8192
+FILE_RECORDS = 32768  # of at most one segment each
 HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nTransfer-Encoding: chunked\r\n\r\n"
 RECORDS = ("record_id string, page_id long, type string, refers_to long, digest string, "
            "origin_id string, segment int, total long, complete boolean, block binary")
 
 
 def chunked(payload: bytes) -> bytes:
-    """The payload in chunked transfer framing, with no version line left whole."""
-    parts = re.split(b"(?<=WARC)(?=/1\\.1\r\n)", payload)
+    """The payload in chunked transfer framing, which stands between the halves of each WARC version in it."""
+    parts = re.split(b"(?<=WARC)(?=/1\\.1)", payload)
     chunks = [p[i:i + CHUNK_BYTES] for p in parts for i in range(0, len(p), CHUNK_BYTES)]
-    # A version line may also not arise across a cut made for size: the framing stands between.
     return b"".join(b"%x\r\n%s\r\n" % (len(c), c) for c in chunks) + b"0\r\n\r\n"
 
 
@@ -55,8 +56,10 @@ def dechunked(message: bytes) -> bytes:
 
 
 def _record(fields: dict[str, object], block: bytes) -> bytes:
-    head = "".join(f"{k}: {v}\r\n" for k, v in fields.items() if v is not None)
-    return VERSION + f"{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
+    # A value's last space means nothing, but keeps the line from looking like a new record.
+    values = {k: f"{v} " if str(v).endswith(VERSION.decode()) else v for k, v in fields.items() if v is not None}
+    head = "".join(f"{k}: {v}\r\n" for k, v in values.items())
+    return VERSION + f"\r\n{head}Content-Length: {len(block)}\r\n\r\n".encode() + block + b"\r\n\r\n"
 
 
 def _page_records(row, segment_bytes: int) -> Iterator[bytes]:
@@ -107,7 +110,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 16384) -> N
             yield pd.DataFrame({"record": out})
 
     (typed.mapInPandas(records, "record binary").select(F.col("record").cast("string"))
-     .write.option("lineSep", "\n").option("compression", "gzip").text(path))
+     .write.option("lineSep", "\n").option("compression", "gzip").option("maxRecordsPerFile", FILE_RECORDS).text(path))
 
 
 def _parsed(raw: bytes) -> tuple:
@@ -136,7 +139,7 @@ def read_records(spark: SparkSession, path: str) -> DataFrame:
             frame = pd.DataFrame([_parsed(raw) for raw in batch["value"]], columns=names)
             yield frame.astype({"page_id": "Int64", "refers_to": "Int64", "segment": "Int32", "total": "Int64"})
 
-    lines = spark.read.option("lineSep", VERSION.decode()).text(path).where("value != ''")
+    lines = spark.read.option("lineSep", f"{VERSION.decode()}\r\n").text(path).where("value != ''")
     return lines.select(F.col("value").cast("binary")).mapInPandas(parse, RECORDS)
 
 
