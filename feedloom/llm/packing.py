@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.tokenizer import load
+from feedloom.llm.tokenizer import token_ids
 from feedloom.sources.tables import read_table
 
 PIECES = "doc_id long, start long, length long, doc_tokens long, tokens binary"
@@ -43,12 +43,10 @@ def pack(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0) -
         raise ValueError(f"the window must be a power of two, not {window}")
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = load(tokenizer)[0]
         rows = []
         for batch in batches:
             for doc_id, text in zip(batch["doc_id"], batch["text"]):
-                ids = encoder.encode_to_numpy(text or "", allowed_special="all")
-                data = np.append(ids, end_id).astype("<u4").tobytes()
+                data = np.append(token_ids(tokenizer, text or ""), end_id).astype("<u4").tobytes()
                 total, start = len(data) // 4, 0
                 for length in piece_lengths(total, window):
                     rows.append((doc_id, start, length, total, data[4 * start:4 * (start + length)]))

@@ -27,11 +27,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, IntegerType
 
-from feedloom.llm.tokenizer import SPLIT, load
+from feedloom.llm.tokenizer import SPACE, SPLIT, load
 from feedloom.sources.tables import read_table
 
-# Unicode white space, as the split pattern's \s means it.
-SPACE = "\t-\r \x85\xa0  -     　"
 # A plain word, apart from punctuation that no token joins to it, or anything between spaces.
 UNIT = re.compile(rf" [^\W\d_]++(?=[{SPACE}.,!?]|\Z)|[{SPACE}]*[^{SPACE}]+|[{SPACE}]+")
 LEADING_SPACE = re.compile(f"[{SPACE}]*")

@@ -3,13 +3,19 @@
 from __future__ import annotations
 
 import json
+import re
 from functools import lru_cache
 
+import numpy as np
 import tiktoken
 
 # The split pattern of byte-level BPE vocabularies of this family.
 SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
+# Unicode white space, as the split pattern's \s means it.
+SPACE = "\t-\r \x85\xa0  -     　"
+LONG_SPACE = re.compile(f"[{SPACE}]{{10000,}}")
+
 
 def _byte_letters() -> dict[str, int]:
     """The printable stand-in for each byte in a vocabulary file, mapped back to the byte.
@@ -37,3 +43,26 @@ def load(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int], dict[str, int]
              for token, i in spec["model"]["vocab"].items() if token not in special}
     encoder = tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=special)
     return encoder, ranks, special
+
+
+def token_ids(path: str, text: str) -> np.ndarray:
+    """The ids of a text; special strings in it become their special tokens.
+
+    The encoder's pattern runs out of stack on about a million spaces in a row,
+    so long runs are cut out first, as that pattern cuts them.
+    """
+    encoder, _, special = load(path)
+    if not LONG_SPACE.search(text):
+        return encoder.encode_to_numpy(text, allowed_special="all")
+    ids: list[int] = []
+    for part in re.split(f"({'|'.join(map(re.escape, special)) or '(?!)'})", text):
+        if part in special:
+            ids.append(special[part])
+            continue
+        at = 0
+        for run in LONG_SPACE.finditer(part):
+            end = run.end() - (run.end() < len(part))  # the last space goes with the word behind it
+            ids += encoder.encode_ordinary(part[at:run.start()]) + encoder._encode_single_piece(part[run.start():end].encode())
+            at = end
+        ids += encoder.encode_ordinary(part[at:])
+    return np.array(ids, np.uint32)

@@ -2,6 +2,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 from feedloom.llm.packing import pack, packing_report, piece_lengths, write_buckets
+from feedloom.llm.tokenizer import token_ids
 
 
 def test_lengths_are_powers_of_two():
@@ -27,3 +28,10 @@ def test_pieces_rebuild_every_document(spark, tokenizer_path, tmp_path):
     write_buckets(pieces, str(tmp_path / "buckets"))
     assert spark.read.parquet(str(tmp_path / "buckets" / "length=1024")).count() == sum(r.length == 1024 for r in rows)
     assert packing_report(docs.limit(0), tokenizer_path).count() == 0
+
+
+def test_long_white_space_is_encoded_like_the_library(tokenizer_path):
+    library = Tokenizer.from_file(tokenizer_path)
+    for run in (" " * 2_000_000, "\n" * 2_000_000, "\r\n" * 10_000, "\u3000 " * 6_000):
+        for text in (run, f"one{run}two", f"{run}.\n{run}<|endoftext|>{run}", f"a <|endoftext|>{run}'s"):
+            assert token_ids(tokenizer_path, text).tolist() == library.encode(text, add_special_tokens=False).ids
