@@ -45,15 +45,16 @@ def load(path: str) -> tuple[tiktoken.Encoding, dict[bytes, int], dict[str, int]
     return encoder, ranks, special
 
 
-def token_ids(path: str, text: str) -> np.ndarray:
-    """The ids of a text; special strings in it become their special tokens.
+def token_ids(path: str, text: str, specials: bool = True) -> np.ndarray:
+    """The ids of a text; special strings in it become their special tokens, or stay plain text without ``specials``.
 
     The encoder's pattern runs out of stack on about a million spaces in a row,
     so long runs are cut out first, as that pattern cuts them.
     """
     encoder, _, special = load(path)
+    special = special if specials else {}
     if not LONG_SPACE.search(text):
-        return encoder.encode_to_numpy(text, allowed_special="all")
+        return encoder.encode_to_numpy(text, allowed_special=set(special), disallowed_special=())
     ids: list[int] = []
     for part in re.split(f"({'|'.join(map(re.escape, special)) or '(?!)'})", text):
         if part in special:
