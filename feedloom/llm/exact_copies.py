@@ -6,8 +6,9 @@ of the first, so a text is hashed chunk by chunk, however long it is.
 
 Equal fingerprints only suggest equal texts.  So the texts that share one are
 compared chunk by chunk: at each place the least and the greatest chunk must be
-the same.  Both are found by partial aggregation, so copies of one text, however
-many, leave a task as one row, and no task holds them together.
+the same.  Both are found by partial aggregation before rows are dealt anew for
+the fingerprints with the most rows, so however many copies a text has, they
+leave a task as one row.
 """
 
 from __future__ import annotations
@@ -76,6 +77,15 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             [batch.column("doc_id"), data, pa.array(prints[:, 0] << 31 | prints[:, 1])], ["doc_id", "data", "print"])
 
 
+def _differing(rows: DataFrame, prints: list[str]) -> DataFrame:
+    """Fingerprints of more than one text, by comparing chunks at the same place."""
+    chunks = rows.select(*prints, F.posexplode(F.transform(
+        F.sequence(F.lit(0), F.expr(f"bytes div {COMPARED_BYTES}")),
+        lambda i: F.substring("data", i.cast("int") * COMPARED_BYTES + 1, F.lit(COMPARED_BYTES)))).alias("place", "chunk"))
+    ends = chunks.groupBy(*prints, "place").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
+    return ends.where("least != greatest").select(*prints).distinct()
+
+
 def exact_copies(docs: DataFrame) -> DataFrame:
     """For each row of ``docs``: ``keep_id``, ``group_size``, ``kept`` and the ``text_sha256`` of its text in lower case.
 
@@ -92,12 +102,11 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     prints = ["bytes", "print"]
     last = F.max(F.struct("doc_id", "row")).alias("last")
     shared = rows.groupBy(*prints).agg(F.count("*").alias("n"), last)
-    groups = shared.where("n > 1").select(*prints)
-    chunks = rows.join(groups, prints, "left_semi").select(*prints, F.posexplode(F.transform(
-        F.sequence(F.lit(0), F.expr(f"bytes div {COMPARED_BYTES}")),
-        lambda i: F.substring("data", i.cast("int") * COMPARED_BYTES + 1, F.lit(COMPARED_BYTES)))).alias("place", "chunk"))
-    differing = stored(chunks.groupBy(*prints, "place").agg(F.min("chunk").alias("least"), F.max("chunk").alias("greatest"))
-                       .where("least != greatest").select(*prints).distinct(), "collisions")
+    groups = stored(shared.where("n > 1").select(*prints, "n"), "shared-fingerprints")
+    # Fewer than a thousand fingerprints can each have over a thousandth of all rows.
+    heavy = F.broadcast(groups.where(F.col("n") * 1000 > rows.count()))
+    differing = stored(_differing(rows.join(heavy, prints, "left_semi"), prints).unionByName(
+        _differing(rows.join(heavy, prints, "left_anti").join(groups, prints, "left_semi"), prints)), "collisions")
     narrow = ["row", "doc_id", *prints, "text_sha256"]
     if differing.isEmpty():
         members = rows.select(*narrow).join(shared, prints)
