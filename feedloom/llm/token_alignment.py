@@ -32,7 +32,7 @@ from feedloom.llm.shared import stored
 from feedloom.llm.tokenizer import load, token_ids
 from feedloom.sources.tables import read_table
 
-BYTES_AT_ONCE = 1_000_000
+BYTES_AT_ONCE = 250_000
 PAIRS_AT_ONCE = 4_000_000  # id pairs that a task holds at a time
 PAIR = 1 << 32  # a pair of ids (a, b) is the number a * PAIR + b
 
@@ -82,6 +82,7 @@ class Vocabulary(NamedTuple):
     tokens: tuple[list[bytes], list[bytes]]
     sizes: tuple[np.ndarray, np.ndarray]
     labels: np.ndarray
+    stored: str  # the type of stored ids
 
 
 @lru_cache(maxsize=2)
@@ -94,7 +95,7 @@ def vocabulary(first: str, second: str) -> Vocabulary:
     b = [bytes([int(p[3:5], 16)]) if pieces.is_byte(i) else p.replace("▁", " ").encode()
          for i, p in enumerate(map(pieces.id_to_piece, range(pieces.vocab_size())))]
     labels = np.array([f"{i}{end}" for i in range(max(len(a), len(b))) for end in ",|;"], object)
-    return Vocabulary(pieces, (a, b), tuple(np.array([len(t) for t in side]) for side in (a, b)), labels)
+    return Vocabulary(pieces, (a, b), tuple(np.array([len(t) for t in side]) for side in (a, b)), labels, "<u2" if max(len(a), len(b)) <= 1 << 16 else "<u4")
 
 
 def slices(sizes: np.ndarray, most: int = BYTES_AT_ONCE) -> Iterator[slice]:
@@ -137,7 +138,8 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
     the text, ``second`` that of a SentencePiece model, which adds the space
     itself.  Special strings are plain text.  Null and empty texts, and those
     whose tokens do not add up to the text's own bytes, have no tokens.  Ids
-    are stored as little-endian unsigned 32-bit numbers.
+    are stored as little-endian unsigned numbers of 16 bits, or of 32 for
+    vocabularies that need them.
     """
     schema = pa.schema([("doc_id", pa.int64()), ("a", pa.binary()), ("b", pa.binary()), ("n_groups", pa.int64()),
                         ("n_group_links", pa.int64()), ("groups_sha256", pa.string())])
@@ -151,8 +153,8 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
                 for text, ids in zip(texts[part], vocab.second.encode(texts[part], num_threads=1)):
                     own, data = token_ids(first, " " + text, specials=False) if text else [], f" {text}".encode()
                     whole = text and all(b"".join(map(side.__getitem__, i)) == data for side, i in zip(vocab.tokens, (own, ids)))
-                    a.append(np.array(own if whole else [], "<u4"))
-                    b.append(np.array(ids if whole else [], "<u4"))
+                    a.append(np.array(own if whole else [], vocab.stored))
+                    b.append(np.array(ids if whole else [], vocab.stored))
                 groups, links, digests = _groups(vocab, a, b)
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids[part.start:part.stop], pa.array([x.tobytes() for x in a], pa.binary()), pa.array([x.tobytes() for x in b], pa.binary()),
@@ -164,7 +166,7 @@ def align(docs: DataFrame, first: str, second: str) -> DataFrame:
 
 def _links(batch: pa.RecordBatch, vocab: Vocabulary) -> Iterator[tuple[slice, np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
     """(texts, tokens of each side per text, text and id pair of each link), for some texts at a time."""
-    a, b = ([np.frombuffer(x, "<u4") for x in batch.column(side).to_pylist()] for side in "ab")
+    a, b = ([np.frombuffer(x, vocab.stored) for x in batch.column(side).to_pylist()] for side in "ab")
     for part in slices(4 * np.array([len(x) for x in a])):
         ids = np.concatenate(a[part]).astype(np.int64), np.concatenate(b[part]).astype(np.int64)
         counts = tuple(np.array([len(x) for x in side[part]]) for side in (a, b))
@@ -208,9 +210,9 @@ def linked_ids(aligned: DataFrame, first: str, second: str) -> DataFrame:
     return counts.select("*", a).join(most, "a").select("pair", "texts", (F.col("texts") == F.col("most")).alias("best"))
 
 
-def _scored(aligned: DataFrame, table: Broadcast, first: str, second: str) -> DataFrame:
-    """Adds what the id pairs of ``table`` contribute to each text's ``n_best`` and ``count_sum``."""
-    fields = aligned.columns
+def _scored(aligned: DataFrame, table: Broadcast, first: str, second: str, last: bool) -> DataFrame:
+    """Adds what the id pairs of ``table`` contribute to each text's ``n_best`` and ``count_sum``; drops the ids at the ``last`` table."""
+    fields = [c for c in aligned.columns if not last or c not in "ab"]
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         vocab = vocabulary(first, second)
@@ -228,7 +230,7 @@ def _scored(aligned: DataFrame, table: Broadcast, first: str, second: str) -> Da
                 new[name] += batch.column(name).to_numpy()
             yield pa.RecordBatch.from_arrays([pa.array(new[c]) if c in new else batch.column(c) for c in fields], fields)
 
-    return aligned.mapInArrow(score, aligned.schema)
+    return aligned.mapInArrow(score, aligned.select(fields).schema)
 
 
 def alignment(docs: DataFrame, first: str, second: str) -> DataFrame:
@@ -248,7 +250,7 @@ def alignment(docs: DataFrame, first: str, second: str) -> DataFrame:
     for i in range(tables):
         part = pairs.where(F.pmod(F.xxhash64("pair"), F.lit(tables)) == i).orderBy("pair").toArrow()
         table = docs.sparkSession.sparkContext.broadcast(tuple(part.column(c).to_numpy() for c in ("pair", "texts", "best")))
-        scored = _scored(scored, table, first, second)
+        scored = _scored(scored, table, first, second, last=i == tables - 1)
     return scored.select("doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", "groups_sha256", "n_group_links")
 
 
