@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.functions.json_values import Value, ident, is_object, member, member_sql, to_text
+from feedloom.functions.json_values import Value, ident, is_object, member, member_sql, sql_string, to_text
 from feedloom.functions.values import list_elements
 
 Converter = Callable[[Value], Column]
@@ -49,7 +49,7 @@ def project(df: DataFrame, spec: Sequence[Field], record: str = "record",
         # One cast of the object to a struct of its wanted members replaces a
         # lookup per member.
         fields = ", ".join(f"{ident(k)}: variant" for k in plain)
-        df = df.withColumn("_members", F.expr(f"try_variant_get({ident(record)}, '$', 'struct<{fields}>')"))
+        df = df.withColumn("_members", F.expr(f"try_variant_get({ident(record)}, '$', {sql_string(f'struct<{fields}>')})"))
 
     def lookup(f: Field) -> Column:
         if f.source is None:

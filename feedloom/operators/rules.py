@@ -79,4 +79,16 @@ def non_blank_rule(key: str, reason: str) -> Rule:
     return Rule(f"{key}_present", check)
 
 
+def one_of_rule(key: str, allowed: Sequence[str], reason: str) -> Rule:
+    """The record's ``key`` must be a string that equals one of ``allowed`` exactly."""
+    allowed_sql = ", ".join(sql_string(a) for a in allowed)
+
+    def check(record: str) -> Column:
+        x = Value.member(record, key)
+        return F.expr(f"CASE WHEN {x.schema} = 'STRING' AND NOT {marked_sql(x)} AND {x.text} IN ({allowed_sql}) "
+                      f"THEN CAST(NULL AS STRING) ELSE {sql_string(reason)} END")
+
+    return Rule(f"{key}_one_of", check)
+
+
 DEFAULT_RULES: tuple[Rule, ...] = (membership_rule(),)

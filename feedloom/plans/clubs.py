@@ -20,6 +20,7 @@ from feedloom.operators import classify as C
 from feedloom.operators.numbering import number_lines, with_line_numbers
 from feedloom.operators.project import Field, count_children, explode_children, first_present, project
 from feedloom.operators.rules import DEFAULT_RULES, Rule
+from feedloom.operators.schema import FeedSchema, Output
 from feedloom.sources import tables
 
 CLUB_COLUMNS = ("club_id", "name", "championship", "foundation_date", "city", "state", "country",
@@ -66,21 +67,34 @@ PLAYER_SPEC: tuple[Field, ...] = (
     Field("shirt_number"),
 )
 
+CLUB_SCHEMA = FeedSchema(
+    parents=Output("clubs", CLUB_SPEC, CLUB_HEADER),
+    children=Output("players", PLAYER_SPEC, PLAYER_HEADER),
+    array="players",
+    inherited=(Field("club_id"),),
+    rules=DEFAULT_RULES,
+)
+
 
 class Feed:
-    """One feed: its lines, optional file listing, rules and club mapping."""
+    """One feed: its lines, optional file listing and schema.
+
+    ``rules`` and ``club_spec`` replace the schema's own rules and parent fields.
+    """
 
     def __init__(self, lines: DataFrame, files: DataFrame | None = None,
-                 rules: Sequence[Rule] = DEFAULT_RULES,
-                 club_spec: Sequence[Field] = CLUB_SPEC,
-                 line_index: DataFrame | None = None):
+                 rules: Sequence[Rule] | None = None,
+                 club_spec: Sequence[Field] | None = None,
+                 line_index: DataFrame | None = None,
+                 schema: FeedSchema = CLUB_SCHEMA):
         self.lines = lines
         self.files = files
         # (line_id, file_id, byte_offset) source for numbering; a narrow scan
         # of the same table avoids shuffling line bytes to number them.
         self.line_index = line_index if line_index is not None else lines
-        self.rules = tuple(rules)
-        self.club_spec = tuple(club_spec)
+        self.schema = schema
+        self.rules = tuple(schema.rules if rules is None else rules)
+        self.club_spec = tuple(schema.parents.fields if club_spec is None else club_spec)
 
     @classmethod
     def from_tables(cls, spark: SparkSession, tables_dir: str, **kw) -> "Feed":
@@ -154,5 +168,5 @@ class Feed:
     def with_player_counts(self, df: DataFrame | None = None) -> DataFrame:
         """Classified lines plus ``players``: object children written for kept lines."""
         df = self.classified if df is None else df
-        n = F.when(F.col("status") == C.KEPT, count_children(F.col("record"))).otherwise(F.lit(0))
+        n = F.when(F.col("status") == C.KEPT, count_children(F.col("record"), self.schema.array)).otherwise(F.lit(0))
         return df.withColumn("players", n.cast("bigint"))
