@@ -51,7 +51,7 @@ def scan(lines: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     return lines.selectExpr("*", f"{size} AS bytes").selectExpr("*", f"{text} AS text")
 
 
-def _bind(df: DataFrame, name: str, value: str) -> DataFrame:
+def bind(df: DataFrame, name: str, value: str) -> DataFrame:
     """Add the SQL expression ``value`` as struct column ``name`` behind a generator.
 
     Filters and projections above read the struct's fields as plain columns;
@@ -75,14 +75,14 @@ def parse(scanned: DataFrame, max_bytes: int = MAX_LINE_BYTES) -> DataFrame:
     """
     marker = _MARKER
     skip = f"(bytes >= {max_bytes} OR text = '')"
-    df = _bind(scanned, "_t", f"CASE WHEN NOT {skip} THEN {mark_numbers_sql('text')} END")
-    df = _bind(df, "_w", f"CASE WHEN _t IS NOT NULL THEN {parse_strict_sql('_t', marker)} END").drop("_t")
-    df = _bind(df, "_p", strict_parse_result_sql("_w", marker)).drop("_w")
+    df = bind(scanned, "_t", f"CASE WHEN NOT {skip} THEN {mark_numbers_sql('text')} END")
+    df = bind(df, "_w", f"CASE WHEN _t IS NOT NULL THEN {parse_strict_sql('_t', marker)} END").drop("_t")
+    df = bind(df, "_p", strict_parse_result_sql("_w", marker)).drop("_w")
     jtype = line_json_type_sql("text")
     shape = (f"CASE WHEN bytes >= {max_bytes} THEN '{OVERSIZE}' WHEN text = '' THEN '{BLANK}' "
              f"WHEN NOT coalesce(_p.ok, false) THEN '{MALFORMED}' WHEN {jtype} != 'dict' THEN '{NOT_OBJECT}' "
              f"ELSE 'object' END")
-    df = _bind(df, "_s", f"named_struct('shape', {shape}, 'jtype', {jtype})")
+    df = bind(df, "_s", f"named_struct('shape', {shape}, 'jtype', {jtype})")
     return df.selectExpr(
         *scanned.columns,
         "_s.shape AS _shape",
