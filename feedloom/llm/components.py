@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedloom.llm.shared import stored
+from feedloom.llm.shared import join_heavy, stored
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -22,10 +22,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
     while (state := pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()) != before:
         before = state
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
-        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("top"))
-        large = both.join(least, "a").where("b > a").select(F.col("b").alias("a"), F.col("top").alias("b")).distinct()
-        least = large.groupBy("a").agg(F.min("b").alias("top"))
-        small = large.join(least, "a").where("b != top").select(F.col("b").alias("a"), F.col("top").alias("b"))
+        least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("top"), F.count("*").alias("n"))
+        large = join_heavy(both, least, "a", 2 * before[0]).where("b > a").select(F.col("b").alias("a"), F.col("top").alias("b")).distinct()
+        least = large.groupBy("a").agg(F.min("b").alias("top"), F.count("*").alias("n"))
+        small = join_heavy(large, least, "a", before[0]).where("b != top").select(F.col("b").alias("a"), F.col("top").alias("b"))
         pairs = stored(small.unionByName(least.select("a", F.col("top").alias("b"))).distinct(), "components")
     centers = pairs.select(F.col("b").alias("node"), F.col("b").alias("component")).distinct()
     return pairs.select(F.col("a").alias("node"), F.col("b").alias("component")).unionByName(centers)

@@ -4,7 +4,9 @@
    represents.  Groups of any size cost one row from here on.
 2. MinHash values are cut into bands.  Representatives that share a band hang
    together with the smallest of them, not in pairs, and connected components
-   of these links are the sets within which duplicates can lie.
+   of these links are the sets within which duplicates can lie.  Large sets,
+   such as pages made from one template, are divided again: duplicates share
+   one of their rarest shingles, so texts that share only common ones part.
 3. Within a set, pairs are compared a few MinHash values at a time.  A pair is
    dropped once the posterior probability that its similarity reaches the
    threshold is below the tolerance; the rest is verified on the exact shingle
@@ -25,7 +27,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedloom.llm.components import connected_components
-from feedloom.llm.shared import stored, word_hashes
+from feedloom.llm.shared import join_heavy, stored, word_hashes
 from feedloom.sources.tables import read_table
 
 SHINGLE = 5
@@ -33,7 +35,7 @@ THRESHOLD = 0.8
 BANDS, BAND_ROWS = 25, 5  # a pair at the threshold shares no band once in 20,000 times
 TOLERANCE = 1e-9
 STEP = 25  # MinHash values compared at a time
-BLOCK = 1024
+BLOCK, BLOCK_WORDS = 1024, 2_000_000  # texts, and about how many words in all, that are compared in one task
 _RNG = np.random.default_rng(11)
 FACTORS = _RNG.integers(1, 2 ** 63, BANDS * BAND_ROWS, np.uint64) * np.uint64(2) + np.uint64(1)
 ADDENDS = _RNG.integers(0, 2 ** 63, BANDS * BAND_ROWS, np.uint64)
@@ -84,7 +86,7 @@ def least_matches(n: int) -> int:
 
 
 def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Copy group and bands of each text; null for a text without words."""
+    """Copy group, number of words and bands of each text; the group is null for a text without words."""
     for batch in batches:
         lists = batch.column("words")
         words, sizes = lists.flatten().to_numpy(), np.diff(lists.offsets.to_numpy())
@@ -99,8 +101,8 @@ def _fingerprints(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]
             bands[sizes > 0] = mixed.view(np.int64)
         offsets = pa.array(np.arange(len(sizes) + 1) * BANDS, pa.int32())
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(copies, pa.binary()), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
-            ["doc_id", "copy", "bands"])
+            [batch.column("doc_id"), pa.array(copies, pa.binary()), pa.array(sizes.astype(np.int64)), pa.ListArray.from_arrays(offsets, pa.array(bands.ravel()))],
+            ["doc_id", "copy", "size", "bands"])
 
 
 def _linked(words: list[np.ndarray], ids: np.ndarray, copies: np.ndarray, left: np.ndarray,
@@ -159,6 +161,48 @@ def _verify(cell: pd.DataFrame) -> pd.DataFrame:
     return pd.concat(out) if out else pd.DataFrame({"rep": [], "links": [], "root": []}, dtype="int64")
 
 
+def _shingle_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The distinct shingles of each text."""
+    for batch in batches:
+        lists = batch.column("words")
+        words, offsets = lists.flatten().to_numpy(), lists.offsets.to_numpy()
+        sets = [np.unique(shingles(words[a:b], np.array([b - a]))[0]).view(np.int64) for a, b in zip(offsets - offsets[0], offsets[1:] - offsets[0])]
+        yield pa.RecordBatch.from_arrays([batch.column("component"), batch.column("rep"), pa.array(sets, pa.list_(pa.int64()))],
+                                         ["component", "rep", "shingles"])
+
+
+def divide(sets: DataFrame, texts: DataFrame) -> DataFrame:
+    """Connected components among the texts of each set that can be duplicates: ``node`` and ``component``.
+
+    Of n shingles, a duplicate has at least four in five.  So of the fifth that
+    is rarest in the set, and one more, two duplicates have one in common.
+    """
+    found = sets.withColumnRenamed("node", "rep").join(texts, "rep").select("component", "rep", "words") \
+        .mapInArrow(_shingle_sets, "component long, rep long, shingles array<long>")
+    found = stored(found, "shingle-sets")
+    grams = found.select("component", "rep", F.explode("shingles").alias("shingle"))
+    shared = grams.groupBy("component", "shingle").agg(F.count("*").alias("n"), F.min("rep").alias("first")).where("n > 1")
+    common = grams.join(shared, ["component", "shingle"]).groupBy("rep").agg(F.sort_array(F.collect_list(F.struct("n", "shingle", "first"))).alias("common"))
+    size = F.size("shingles")
+    rarest = size - F.ceil(size * THRESHOLD - 1e-9) + 1
+    # Shingles that no other text of the set has are the rarest.
+    wanted = F.greatest(rarest - (size - F.size("common")), F.lit(0)).cast("int")
+    links = found.join(common, "rep").select(F.col("rep").alias("a"), F.explode(F.slice("common", F.lit(1), wanted)).alias("c"))
+    return connected_components(links.select("a", F.col("c.first").alias("b")))
+
+
+def candidate_sets(reps: DataFrame, texts: DataFrame) -> DataFrame:
+    """``node`` and ``component`` of the representatives that can have duplicates, all in their own component."""
+    members = reps.select("rep", F.explode("bands").alias("band"))
+    shared = members.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last"), F.count("*").alias("n")).where("first < last")
+    links = join_heavy(members, shared.select("band", "first", "n"), "band", BANDS * reps.count())
+    sets = connected_components(links.select(F.col("rep").alias("a"), F.col("first").alias("b")))
+    large = stored(sets.groupBy("component").agg(F.count("*").alias("n")).where(F.col("n") > BLOCK), "large-sets")
+    if large.isEmpty():
+        return sets
+    return sets.join(large, "component", "left_anti").unionByName(divide(join_heavy(sets, large, "component", sets.count()).drop("n"), texts))
+
+
 def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``class_id`` (the smallest id it hangs together with) and ``links``, its duplicates.
 
@@ -168,16 +212,15 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
     that repeat an id are one document; rows without an id get no class.
     """
     texts = docs.select("doc_id", word_hashes(F.col("text")).alias("words"))
-    keyed = stored(texts.mapInArrow(_fingerprints, "doc_id long, copy binary, bands array<long>"), "fingerprints")
+    keyed = stored(texts.mapInArrow(_fingerprints, "doc_id long, copy binary, size long, bands array<long>"), "fingerprints")
     reps = stored(keyed.where("copy is not null and doc_id is not null").groupBy("copy").agg(
-        F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("bands").alias("bands")), "copy-groups")
-
-    members = reps.select("rep", F.explode("bands").alias("band"))
-    shared = members.groupBy("band").agg(F.min("rep").alias("first"), F.max("rep").alias("last")).where("first < last")
-    sets = connected_components(members.join(shared.select("band", "first"), "band").select(F.col("rep").alias("a"), F.col("first").alias("b")))
+        F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.first("size").alias("size"), F.first("bands").alias("bands")), "copy-groups")
 
-    sizes = sets.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    bundles = max(1, sets.count() // BLOCK)
+    sets = candidate_sets(reps, texts.withColumnRenamed("doc_id", "rep"))
+    sets = stored(sets.join(reps.select(F.col("rep").alias("node"), "size"), "node"), "candidate-sets")
+    needed = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("size") / BLOCK_WORDS)).cast("int").alias("blocks")
+    sizes = sets.groupBy("component").agg(needed)
+    bundles = max(1, sets.agg(needed).first()[0] or 1)
     block = F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")
     other = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     placed = (sets.join(sizes, "component").withColumnRenamed("node", "rep").join(reps.select("rep", "copy", "copies"), "rep")
@@ -191,8 +234,8 @@ def near_duplicate_classes(docs: DataFrame) -> DataFrame:
 
     classes = connected_components(links.select(F.col("rep").alias("a"), F.col("root").alias("b")))
     linked = links.groupBy("rep").agg(F.sum("links").alias("links")).join(classes.withColumnRenamed("node", "rep"), "rep")
-    groups = reps.select("rep", "copy", "copies").join(linked, "rep", "left")
-    return keyed.select("doc_id", "copy").join(groups, "copy", "left").select(
+    groups = reps.select("rep", "copy", "copies", F.col("copies").alias("n")).join(linked, "rep", "left")
+    return join_heavy(keyed.select("doc_id", "copy"), groups, "copy", keyed.count(), "left").select(
         "doc_id", F.coalesce("component", "rep", "doc_id").alias("class_id"),
         (F.coalesce("links", F.lit(0)) + F.coalesce("copies", F.lit(1)) - 1).alias("links"))
 

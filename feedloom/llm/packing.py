@@ -31,14 +31,16 @@ def piece_lengths(n: int, window: int) -> list[int]:
     return [window] * (n // window) + digits
 
 
-def pack(docs: DataFrame, tokenizer: str, window: int = 1024, end_id: int = 0) -> DataFrame:
+def pack(docs: DataFrame, tokenizer: str | None = None, window: int = 1024, end_id: int = 0) -> DataFrame:
     """One row per piece, each a sequence: where it lies in its document, and its tokens.
 
     ``tokens`` holds little-endian unsigned 32-bit ids.  ``end_id`` closes each
     document, so a null or empty text gives one piece of one token.  Special
     strings inside texts become their special tokens.  Repeated rows are packed
-    each on their own, and a null ``doc_id`` stays null.
+    each on their own, and a null ``doc_id`` stays null.  ``tokenizer`` is the
+    path of a byte-level BPE file.
     """
+    tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     if window & (window - 1):
         raise ValueError(f"the window must be a power of two, not {window}")
 
@@ -65,9 +67,10 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return frame.astype({"doc_id": "Int64"})
 
 
-def write_buckets(pieces: DataFrame, path: str) -> None:
-    """Write sequences as one folder per length, from which batches of equal length are read."""
+def write_buckets(pieces: DataFrame, path: str) -> DataFrame:
+    """Write sequences as one folder per length, from which batches of equal length are read; returns them all."""
     pieces.write.partitionBy("length").parquet(path)
+    return pieces.sparkSession.read.schema(pieces.schema).parquet(path).select(pieces.columns)
 
 
 def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None = None) -> DataFrame:
@@ -77,6 +80,5 @@ def packed_documents(spark: SparkSession, tables_dir: str, tokenizer: str | None
 
 def packing_report(docs: DataFrame, tokenizer: str | None = None) -> DataFrame:
     """The layout of packed ``docs``, with a checksum in place of the ids."""
-    path = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
-    return pack(docs, path).select(
+    return pack(docs, tokenizer).select(
         "doc_id", "start", "length", F.crc32("tokens").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset")

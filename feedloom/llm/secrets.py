@@ -15,6 +15,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.shared import join_heavy
 from feedloom.session import work_dir
 from feedloom.sinks import fs
 from feedloom.sources.tables import read_table
@@ -41,16 +42,18 @@ def find_secrets(text: str | None) -> list[tuple[int, int, str, int]]:
 
 
 def scan(versions: DataFrame, ledger: str, rule_version: int = RULE_VERSION) -> DataFrame:
-    """``versions`` plus ``blob`` and ``findings``, scanning only contents new to ``ledger``.
+    """``versions`` plus ``findings``, scanning only contents new to ``ledger``.
 
     ``versions`` has a ``text`` and any other columns, such as path and commit.
     ``ledger`` is a folder, made at the first scan; running a scan again adds
     nothing to it.  A null text counts as empty.  Repeated rows stay repeated.
     """
     spark = versions.sparkSession
-    columns = [c for c in versions.columns if c not in ("blob", "findings")]
-    keyed = versions.select(*columns, F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256).alias("blob"))
-    unseen = keyed.select("blob", "text")
+    columns = [c for c in versions.columns if c != "findings"]
+    digest = max([c for c in columns if c.startswith("blob")], default="blob", key=len) + "_digest"  # a name of its own
+    blob = F.sha2(F.coalesce("text", F.lit("")).cast("binary"), 256)
+    keyed = versions.select(*columns, blob.alias(digest))
+    unseen = versions.select(blob.alias("blob"), "text")
     if fs.exists(spark, f"{ledger}/_SUCCESS"):
         known = spark.read.parquet(ledger).where(F.col("rule_version") == rule_version)
         unseen = unseen.join(known.select("blob"), "blob", "left_anti")
@@ -65,8 +68,10 @@ def scan(versions: DataFrame, ledger: str, rule_version: int = RULE_VERSION) ->
      .write.mode("append").parquet(ledger))
     # Blobs without findings are most of the ledger; the join leaves them out.
     known = spark.read.parquet(ledger).where((F.col("rule_version") == rule_version) & (F.size("findings") > 0))
-    found = keyed.join(known.select("blob", "findings").dropDuplicates(["blob"]), "blob", "left")
-    return found.withColumn("findings", F.coalesce("findings", F.array().cast(FINDINGS)))
+    paths = keyed.groupBy(digest).agg(F.count("*").alias("n"))
+    findings = known.select(F.col("blob").alias(digest), "findings").dropDuplicates([digest]).join(paths, digest)
+    found = join_heavy(keyed, findings, digest, keyed.count(), "left")
+    return found.select(*columns, F.coalesce("findings", F.array().cast(FINDINGS)).alias("findings"))
 
 
 def document_secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -101,5 +106,7 @@ def redact(found: DataFrame, mark: str = "[SECRET]") -> DataFrame:
             out.append("".join([*parts, text[at:]]) if parts else text)
         return pd.Series(out, dtype=object)
 
-    # Clean texts stay as they are and never leave the JVM's row.
-    return found.withColumn("text", F.when(F.size("findings") > 0, cover("text", "findings")).otherwise(F.col("text")))
+    # Python reads every text that it is given, so clean ones are kept from it.
+    has_secrets = F.size("findings") > 0
+    covered = cover(F.when(has_secrets, F.col("text")), "findings")
+    return found.withColumn("text", F.when(has_secrets, covered).otherwise(F.col("text")))

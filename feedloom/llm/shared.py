@@ -19,6 +19,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def join_heavy(rows: DataFrame, table: DataFrame, key: str, total: int, how: str = "inner") -> DataFrame:
+    """Join ``rows`` to ``table``, which has one row per ``key`` and in ``n`` its number of ``rows``, where few keys may hold most of them.
+
+    Fewer than a thousand keys can each have over a thousandth of the ``total``
+    rows.  They are broadcast, so their rows stay where they are; only those of
+    other keys are dealt anew.
+    """
+    is_heavy = F.col("n") * 1000 > total
+    heavy, light = F.broadcast(table.where(is_heavy)), table.where(~is_heavy)
+    others = rows.join(heavy.select(key), key, "left_anti").join(light, key, how)
+    return rows.join(heavy, key).unionByName(others)
+
+
 def words(text: Column) -> Column:
     """Lower-case words of a text: its runs of letters and digits. Null gives none."""
     parts = F.split(F.lower(F.coalesce(text, F.lit(""))), r"[^\p{L}\p{N}]+")

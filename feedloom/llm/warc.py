@@ -21,6 +21,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from feedloom.llm.shared import join_heavy
 from feedloom.session import work_dir
 from feedloom.sources.tables import read_table
 
@@ -94,7 +95,7 @@ def write_archives(pages: DataFrame, path: str, segment_bytes: int = 16384) -> N
     pages = pages.withColumn("digest", F.sha2("payload", 256))
     shared = (pages.where(F.octet_length("payload") >= REVISIT_BYTES).groupBy("digest")
               .agg(F.min("page_id").alias("first"), F.count("*").alias("n")).where("n > 1 and first is not null"))
-    typed = pages.join(shared.select("digest", "first"), "digest", "left").select(
+    typed = join_heavy(pages, shared, "digest", pages.count(), "left").select(
         "page_id", "url", "payload", "digest",
         F.when(F.col("first").isNull() | F.col("first").eqNullSafe(F.col("page_id")), "response")
         .otherwise("revisit").alias("type"),
