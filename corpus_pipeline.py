@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from feedloom.llm.decontamination import drop_contaminated
 from feedloom.llm.near_duplicates import drop_near_duplicates
-from feedloom.llm.packing import packing_report
+from feedloom.llm.packing import pack, write_buckets
 from feedloom.llm.quality import drop_low_quality
 from feedloom.llm.secrets import redact, scan
 from feedloom.llm.shared import stored
@@ -42,7 +42,7 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Dat
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Pack what is left into training sequences."""
-    return packing_report(docs)
+    return pack(docs)
 
 
 STAGES = [
@@ -55,8 +55,8 @@ STAGES = [
 
 
 def run(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Apply all stages to ``documents``, writing the result of each."""
+    """Apply all stages to ``documents``, writing the result of each, the last one in a folder per sequence length."""
     docs = read_table(spark, tables_dir, "documents")
-    for name, stage in STAGES:
+    for name, stage in STAGES[:-1]:
         docs = stored(stage(spark, docs, tables_dir), f"pipeline-{name.replace(' ', '-')}")
-    return docs
+    return write_buckets(STAGES[-1][1](spark, docs, tables_dir), work_dir(spark, "pipeline-sequences"))
