@@ -23,7 +23,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         before = state
         both = pairs.unionByName(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
         least = both.groupBy("a").agg(F.least(F.min("b"), F.first("a")).alias("top"), F.count("*").alias("n"))
-        large = join_heavy(both, least, "a", 2 * before[0]).where("b > a").select(F.col("b").alias("a"), F.col("top").alias("b")).distinct()
+        large = join_heavy(both, least, "a", 2 * before[0]).where("b > a").select(F.col("b").alias("a"), F.col("top").alias("b"))
+        large = stored(large.distinct(), "components")
         least = large.groupBy("a").agg(F.min("b").alias("top"), F.count("*").alias("n"))
         small = join_heavy(large, least, "a", before[0]).where("b != top").select(F.col("b").alias("a"), F.col("top").alias("b"))
         pairs = stored(small.unionByName(least.select("a", F.col("top").alias("b"))).distinct(), "components")

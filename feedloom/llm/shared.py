@@ -23,13 +23,20 @@ def join_heavy(rows: DataFrame, table: DataFrame, key: str, total: int, how: str
     """Join ``rows`` to ``table``, which has one row per ``key`` and in ``n`` its number of ``rows``, where few keys may hold most of them.
 
     Fewer than a thousand keys can each have over a thousandth of the ``total``
-    rows.  They are broadcast, so their rows stay where they are; only those of
-    other keys are dealt anew.
+    rows.  They are broadcast, and their rows, which have found their match,
+    are then dealt evenly.
     """
+    columns = [c for c in table.columns if c != key]
     is_heavy = F.col("n") * 1000 > total
-    heavy, light = F.broadcast(table.where(is_heavy)), table.where(~is_heavy)
-    others = rows.join(heavy.select(key), key, "left_anti").join(light, key, how)
-    return rows.join(heavy, key).unionByName(others)
+    heavy = F.broadcast(table.where(is_heavy).select(key, F.struct(*columns).alias("_heavy")))
+    light = table.where(~is_heavy).select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_spread"), F.struct(*columns).alias("_light"))
+    matched = F.col("_heavy").isNotNull()
+    dealt = rows.join(heavy, key, "left").select(
+        "*", F.when(~matched, F.col(key)).alias("_key"), F.when(matched, F.monotonically_increasing_id()).otherwise(0).alias("_spread"))
+    found = dealt.join(light, ["_key", "_spread"], "left").withColumn("_match", F.coalesce("_heavy", "_light"))
+    if how == "inner":
+        found = found.where("_match is not null")
+    return found.select(*rows.columns, *[F.col(f"_match.{c}").alias(c) for c in columns])
 
 
 def words(text: Column) -> Column:
