@@ -29,11 +29,11 @@ def join_heavy(rows: DataFrame, table: DataFrame, key: str, total: int, how: str
     columns = [c for c in table.columns if c != key]
     is_heavy = F.col("n") * 1000 > total
     heavy = F.broadcast(table.where(is_heavy).select(key, F.struct(*columns).alias("_heavy")))
-    light = table.where(~is_heavy).select(F.col(key).alias("_key"), F.lit(0).cast("long").alias("_spread"), F.struct(*columns).alias("_light"))
+    light = table.where(~is_heavy & F.col(key).isNotNull()).select(
+        F.struct(F.col(key).alias("key"), F.lit(0).cast("long").alias("spread")).alias("_key"), F.struct(*columns).alias("_light"))
     matched = F.col("_heavy").isNotNull()
-    dealt = rows.join(heavy, key, "left").select(
-        "*", F.when(~matched, F.col(key)).alias("_key"), F.when(matched, F.monotonically_increasing_id()).otherwise(0).alias("_spread"))
-    found = dealt.join(light, ["_key", "_spread"], "left").withColumn("_match", F.coalesce("_heavy", "_light"))
+    own = F.struct(F.when(~matched, F.col(key)).alias("key"), F.when(matched, F.monotonically_increasing_id()).otherwise(0).alias("spread"))
+    found = rows.join(heavy, key, "left").withColumn("_key", own).join(light, "_key", "left").withColumn("_match", F.coalesce("_heavy", "_light"))
     if how == "inner":
         found = found.where("_match is not null")
     return found.select(*rows.columns, *[F.col(f"_match.{c}").alias(c) for c in columns])
