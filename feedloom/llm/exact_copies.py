@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedloom.llm.shared import stored
+from feedloom.llm.shared import join_heavy, stored
 from feedloom.sources.tables import read_table
 
 PRIMES = np.array([2_147_483_647, 2_147_483_629])  # the two largest below 2^31
@@ -104,16 +104,22 @@ def exact_copies(docs: DataFrame) -> DataFrame:
     shared = rows.groupBy(*prints).agg(F.count("*").alias("n"), last)
     groups = stored(shared.where("n > 1").select(*prints, "n"), "shared-fingerprints")
     # Fewer than a thousand fingerprints can each have over a thousandth of all rows.
-    heavy = F.broadcast(groups.where(F.col("n") * 1000 > rows.count()))
+    total = rows.count()
+    heavy = F.broadcast(groups.where(F.col("n") * 1000 > total))
     differing = stored(_differing(rows.join(heavy, prints, "left_semi"), prints).unionByName(
         _differing(rows.join(heavy, prints, "left_anti").join(groups, prints, "left_semi"), prints)), "collisions")
     narrow = ["row", "doc_id", *prints, "text_sha256"]
+    key = F.struct(*prints).alias("key")
+
+    def with_group(members: DataFrame) -> DataFrame:
+        return join_heavy(members.select(*narrow, key), shared.select(key, "n", "last"), "key", total).select(*narrow, "n", "last")
+
     if differing.isEmpty():
-        members = rows.select(*narrow).join(shared, prints)
+        members = with_group(rows)
     else:
         # Different texts with one fingerprint are told apart by the texts themselves.
         collided = rows.join(differing, prints, "left_semi")
-        members = rows.join(differing, prints, "left_anti").select(*narrow).join(shared, prints).unionByName(
+        members = with_group(rows.join(differing, prints, "left_anti")).unionByName(
             collided.join(collided.groupBy(*prints, "data").agg(F.count("*").alias("n"), last), [*prints, "data"]).select(*narrow, "n", "last"))
     return members.select("doc_id", F.col("last.doc_id").alias("keep_id"), F.col("n").alias("group_size"),
                           (F.col("last.row") == F.col("row")).alias("kept"), "text_sha256")
