@@ -80,19 +80,23 @@ class Feed:
     """One feed: its lines, optional file listing and schema.
 
     ``rules`` and ``club_spec`` replace the schema's own rules and parent fields.
+    ``lines_before`` (file_id, before) says how many lines of a file precede the
+    given ones; their numbers go on from there.
     """
 
     def __init__(self, lines: DataFrame, files: DataFrame | None = None,
                  rules: Sequence[Rule] | None = None,
                  club_spec: Sequence[Field] | None = None,
                  line_index: DataFrame | None = None,
-                 schema: FeedSchema = CLUB_SCHEMA):
+                 schema: FeedSchema = CLUB_SCHEMA,
+                 lines_before: DataFrame | None = None):
         self.lines = lines
         self.files = files
         # (line_id, file_id, byte_offset) source for numbering; a narrow scan
         # of the same table avoids shuffling line bytes to number them.
         self.line_index = line_index if line_index is not None else lines
         self.schema = schema
+        self.lines_before = lines_before
         self.rules = tuple(schema.rules if rules is None else rules)
         self.club_spec = tuple(schema.parents.fields if club_spec is None else club_spec)
 
@@ -114,7 +118,10 @@ class Feed:
     @cached_property
     def numbers(self) -> DataFrame:
         """(line_id, file_id, line_no, lines_in_file) over all lines."""
-        return number_lines(self.line_index)
+        numbers = number_lines(self.line_index)
+        if self.lines_before is None:
+            return numbers
+        return numbers.join(self.lines_before, "file_id").withColumn("line_no", F.col("line_no") + F.col("before")).drop("before")
 
     def numbered(self, df: DataFrame) -> DataFrame:
         return with_line_numbers(df, self.numbers)
